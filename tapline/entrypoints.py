@@ -441,3 +441,107 @@ def upsert_changed_strict(spark: SparkSession, root: str, as_of=None) -> DataFra
     """The strict merge: NULL-id source rows rejected, hashes null-safe."""
     target, source = _merge_inputs(spark, root, as_of)
     return M.upsert(target, source, strict=True)
+
+
+# ---------------------------------------------------------------- jobs
+#
+# The job forms below write their tables into a fresh folder under the
+# session's checkpoint root (``warehouse``, when not given) and return the
+# rows the job produced, read back from storage.
+
+
+def _warehouse(spark: SparkSession, warehouse: str | None, name: str) -> str:
+    from tapline.session import scratch_path
+
+    return warehouse.rstrip("/") if warehouse else scratch_path(spark, name)
+
+
+def raw_landing(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Each run's data pages, landed byte for byte up to the first stop."""
+    from tapline.plans.bronze import landed_pages
+    from tapline.sources.records import read_landed
+
+    path = _warehouse(spark, warehouse, "raw-landing") + "/pages"
+    landed_pages(L.feed_pages(spark, root)).write.mode("errorifexists").partitionBy(
+        "feed", "ingestion_date", "run_id"
+    ).parquet(path)
+    return read_landed(spark, path).select(*PAGE_KEY, "body")
+
+
+def bronze_ingest(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Ingest job: land pages and commit the complete runs passing the volume gate."""
+    from tapline.plans.bronze import ingest
+
+    pages = L.feed_pages(spark, root)
+    base = _warehouse(spark, warehouse, "bronze")
+    result = ingest(
+        spark, pages, L.feed_registry(spark, root), f"{base}/pages", f"{base}/manifest",
+        committed_at=_ts(as_of, landing_clock(pages)),
+    )
+    return result.manifest
+
+
+def recover_interrupted_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Feed-days whose day marker names a run without its own commit marker."""
+    from tapline.plans.bronze import interrupted_runs
+
+    return interrupted_runs(L.run_markers(spark, root), _progress(spark, root), L.feed_registry(spark, root))
+
+
+def curate_silver(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Curate job: gate each feed's latest snapshot and upsert it into the dimension."""
+    from tapline.plans import silver
+
+    pages = L.feed_pages(spark, root)
+    store = silver.dimension_store(spark, _warehouse(spark, warehouse, "silver") + "/venue_dim")
+    target = store.read() if store.versions() else L.venue_dim(spark, root)
+    result = silver.curate(
+        spark,
+        lambda runs: scan_runs(pages, runs),
+        L.run_markers(spark, root),
+        target,
+        _ts(as_of, landing_clock(pages)),
+        store=store,
+    )
+    return result.table
+
+
+def publish_gold(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Publish job: gate and replace the location aggregate, then compact it."""
+    from tapline.plans import gold
+
+    dim = L.venue_dim(spark, root)
+    store = gold.aggregate_store(spark, _warehouse(spark, warehouse, "gold") + "/venue_counts")
+    return gold.publish(dim, _ts(as_of, dimension_clock(dim)), store=store).rows
+
+
+def medallion_refresh(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """End-to-end refresh: ingest, curate, publish; returns the published rows."""
+    from tapline.plans.medallion import Layout, refresh
+
+    pages = L.feed_pages(spark, root)
+    layout = Layout(_warehouse(spark, warehouse, "refresh"))
+    result = refresh(
+        spark, layout, pages, L.feed_registry(spark, root), L.venue_dim(spark, root),
+        _ts(as_of, landing_clock(pages)),
+    )
+    return result.gold
+
+
+def replay_history(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension after curating every day's selected runs in date order."""
+    from tapline.plans.silver import replay
+
+    return replay(spark, L.feed_pages(spark, root), L.run_markers(spark, root), L.venue_dim(spark, root))
+
+
+def compact_table(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The dimension rewritten into fewer files; every row unchanged."""
+    from tapline.plans import silver
+    from tapline.sources.tables import compact
+
+    store = silver.dimension_store(spark, _warehouse(spark, warehouse, "compact") + "/venue_dim")
+    if not store.versions():
+        silver.write_dimension(store, L.venue_dim(spark, root))
+    compact(store)
+    return store.read()

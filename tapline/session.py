@@ -93,6 +93,17 @@ def join_small(
     return big.join(small, on, how)
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when it arrives in fewer partitions
+    than the cluster has cores (a few large files), so that per-row parsing
+    uses every core. Inputs already split finer are left as they are.
+    """
+    sc = df.sparkSession.sparkContext
+    if df.rdd.getNumPartitions() < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism, *keys)
+    return df
+
+
 def env_flag(name: str, default: bool = False) -> bool:
     value = os.environ.get(name)
     if value is None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tapline.functions.payload import element_record, with_payload
 from tapline.operators.pages import attempt_profile, page_responses
 from tapline.schemas import ATTEMPT_KEY, PAGE_KEY, RUN_KEY, SOURCE_FIELDS
-from tapline.session import join_small
+from tapline.session import join_small, spread
 from tapline.sources.landing import distinct_attempts
 
 SCAN_COLUMNS = PAGE_KEY + ["pos"] + SOURCE_FIELDS
@@ -58,9 +58,16 @@ def explode_records(bodies: DataFrame, keep: list[str] | None = None) -> DataFra
 
 
 def chosen_bodies(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The body of each chosen attempt, once per attempt."""
-    ok = pages.where(F.col("status") == 200).select(*ATTEMPT_KEY, "body")
-    return distinct_attempts(join_small(ok, chosen, ATTEMPT_KEY, "left_semi"))
+    """The body of each chosen attempt, once per attempt.
+
+    The chosen keys come out of an aggregation, so their size is known only
+    at run time: the semi-join is left to adaptive execution, which
+    broadcasts the keys when the measured shuffle output is small and keeps a
+    shuffle join otherwise. Pages are hash-partitioned on the attempt key, so
+    removing landed copies afterwards needs no further shuffle.
+    """
+    ok = spread(pages, ATTEMPT_KEY).where(F.col("status") == 200).select(*ATTEMPT_KEY, "body")
+    return distinct_attempts(ok.join(chosen, ATTEMPT_KEY, "left_semi"))
 
 
 def scan_elements(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -88,3 +95,17 @@ def scan_rejections(pages: DataFrame, runs: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "invalid").alias("rejected_pages"),
         F.count_if(F.col("kind") == "data").alias("data_pages"),
     )
+
+
+LANDED_SCHEMA = "page int, body binary, feed string, ingestion_date date, run_id string"
+
+
+def read_landed(spark, path: str) -> DataFrame:
+    """Landed pages written by the ingest job, partition columns typed exactly."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(path)
+
+
+def scan_landed(landed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Records of the given runs from landed pages (one data page per row,
+    already cut at the end marker), so no page choice is needed."""
+    return explode_records(pages_of_runs(landed, runs).select(*PAGE_KEY, "body"))
