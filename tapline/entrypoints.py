@@ -545,3 +545,12 @@ def compact_table(spark: SparkSession, root: str, warehouse: str | None = None)
         silver.write_dimension(store, L.venue_dim(spark, root))
     compact(store)
     return store.read()
+
+
+def paged_source(spark: SparkSession, root: str, max_pages: int = 10_000, wave_pages: int = 64) -> DataFrame:
+    """Fetch every run of the fetch log again through a stand-in paged source
+    that answers from the log, in parallel waves with three attempts a page."""
+    from tapline.sources.paged import fetch_runs, table_source
+
+    pages = L.feed_pages(spark, root)
+    return fetch_runs(pages.select(*RUN_KEY).distinct(), table_source(pages), max_pages, wave_pages)

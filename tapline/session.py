@@ -98,6 +98,8 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     than the cluster has cores (a few large files), so that per-row parsing
     uses every core. Inputs already split finer are left as they are.
     """
+    if df.isStreaming:
+        return df
     sc = df.sparkSession.sparkContext
     if df.rdd.getNumPartitions() < sc.defaultParallelism:
         return df.repartition(sc.defaultParallelism, *keys)

@@ -79,17 +79,20 @@ class VersionedTable:
         df = self.spark.read.parquet(path)
         return df.select(*self.columns) if self.columns else df
 
-    def write(self, df: DataFrame, files_per_partition: int | None = None) -> str:
+    def write(self, df: DataFrame, files_per_partition: int | None = None, version: int | None = None) -> str:
         """Write ``df`` as the next version and return its path.
 
         With partition columns, rows are first clustered on them with a
         ``rebalance`` hint: adaptive execution then splits a partition value
         holding a large share of the rows over several tasks and files
         instead of sending it all to one task. ``files_per_partition`` fixes
-        the number of write tasks instead.
+        the number of write tasks instead. ``version`` names the version
+        explicitly (a writer that must be idempotent per step uses it).
         """
-        v = self.versions()
-        path = f"{self.root}/v={(v[-1] + 1 if v else 1):08d}"
+        if version is None:
+            v = self.versions()
+            version = v[-1] + 1 if v else 1
+        path = f"{self.root}/v={version:08d}"
         out = df.select(*self.columns) if self.columns else df
         if self.partition_copies:
             out = out.select("*", *[F.col(src).alias(dst) for dst, src in self.partition_copies.items()])
