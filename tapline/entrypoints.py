@@ -29,6 +29,7 @@ from tapline.operators import runs as R
 from tapline.plans.batch import build_batch
 from tapline.schemas import DIMENSION_COLUMNS, PAGE_KEY, RUN_KEY
 from tapline.sources import landing as L
+from tapline.session import cut_lineage
 from tapline.sources.records import scan_elements, scan_runs
 
 SCAN_KEY = PAGE_KEY + ["pos"]
@@ -419,7 +420,7 @@ def location_rollup(spark: SparkSession, root: str) -> DataFrame:
 def _merge_inputs(spark: SparkSession, root: str, as_of=None):
     """Target dimension and the merge source: batch rows of feeds without
     repeated ids."""
-    batch = silver_batch(spark, root, as_of)
+    batch = cut_lineage(silver_batch(spark, root, as_of))
     repeated = Q.duplicate_keys(batch.select("feed", "id"), by=["feed"]).select("feed").distinct()
     source = batch.join(F.broadcast(repeated), "feed", "left_anti").select(*DIMENSION_COLUMNS)
     return L.venue_dim(spark, root), source

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.schemas import DIMENSION_COLUMNS
-from tapline.session import BROADCAST_ROW_LIMIT
+from tapline.session import BROADCAST_ROW_LIMIT, cut_lineage
 
 
 class DuplicateSourceKey(RuntimeError):
@@ -63,10 +63,12 @@ def merge_actions(
     the source is broadcast to a left join and the new ids are found with a
     broadcast semi-join. Larger sources use one full outer join on ``id``.
     """
+    # The source is read up to three times (key check, size check, merge):
+    # materialise it once in the checkpoint folder.
+    source = cut_lineage(source.select(*DIMENSION_COLUMNS))
     if check_source:
         assert_unique_source(source)
     target = target.select(*DIMENSION_COLUMNS)
-    source = source.select(*DIMENSION_COLUMNS)
     t_keyed = target.where(F.col("id").isNotNull())
     s_keyed = source.where(F.col("id").isNotNull())
     null_targets = target.where(F.col("id").isNull()).withColumn("action", F.lit("retained"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions.payload import with_payload
 from tapline.schemas import ATTEMPT_KEY, PAGE_KEY, RUN_KEY
-from tapline.session import spread
+from tapline.session import cut_lineage, spread
 from tapline.sources.landing import distinct_attempts
 
 
@@ -27,7 +27,9 @@ def attempt_profile(pages: DataFrame) -> DataFrame:
         *ATTEMPT_KEY, "status", "body", F.octet_length("body").cast("int").alias("body_bytes")
     )
     profiled = with_payload(base).select(*ATTEMPT_KEY, "status", "kind", "reason", "n_records", "body_bytes")
-    return distinct_attempts(profiled)
+    # Landed copies of an attempt are identical, so a plain distinct removes
+    # them; it aggregates on the key columns alone (hash-based, map-side).
+    return profiled.distinct()
 
 
 def page_profile(pages: DataFrame) -> DataFrame:
@@ -73,6 +75,29 @@ def first_stop_page(responses: DataFrame) -> DataFrame:
     return gaps.groupBy(*RUN_KEY).agg(F.min("page").alias("k"))
 
 
+def page_facts(profile: DataFrame) -> DataFrame:
+    """Per page with rows: its response (kind, records) and attempt counts.
+
+    One aggregation over the small per-attempt profile; the result is
+    materialised in the checkpoint folder because every run-level summary
+    reads it several times.
+    """
+    best = F.max(F.when(F.col("status") == 200, F.struct("attempt", "kind", "n_records")))
+    facts = profile.groupBy(*PAGE_KEY).agg(
+        best.alias("r"),
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.count_if(F.col("status") != 200).alias("n_failed"),
+    ).select(
+        *PAGE_KEY,
+        F.col("r.attempt").alias("attempt"),
+        F.col("r.kind").alias("kind"),
+        F.col("r.n_records").alias("n_records"),
+        "n_attempts",
+        "n_failed",
+    )
+    return cut_lineage(facts)
+
+
 def run_progress(profile: DataFrame) -> DataFrame:
     """Per run: where the fetch loop stops and what it gathered.
 
@@ -82,17 +107,11 @@ def run_progress(profile: DataFrame) -> DataFrame:
     ``end_page`` (smallest page whose response is ``end``), ``attempts``
     and ``failed_attempts`` (distinct rows, and those with an error status).
     """
-    responses = page_responses(profile)
-    k = first_stop_page(responses)
-    at_k = (
-        k.join(
-            responses.select(*RUN_KEY, F.col("page").alias("k"), F.col("kind").alias("k_kind")),
-            RUN_KEY + ["k"],
-            "left",
-        )
-        .select(*RUN_KEY, "k", F.coalesce("k_kind", F.lit("missing")).alias("stop_kind"))
-    )
-    per_run_pages = responses.join(k, RUN_KEY).groupBy(*RUN_KEY).agg(
+    facts = page_facts(profile)
+    k = first_stop_page(facts)
+    per_run = facts.join(k, RUN_KEY).groupBy(*RUN_KEY).agg(
+        F.first("k").alias("k"),
+        F.max(F.when(F.col("page") == F.col("k"), F.col("kind"))).alias("k_kind"),
         F.coalesce(
             F.sum(F.when((F.col("page") < F.col("k")) & (F.col("kind") == "data"), F.col("n_records"))),
             F.lit(0),
@@ -100,15 +119,18 @@ def run_progress(profile: DataFrame) -> DataFrame:
         .cast("long")
         .alias("total_records"),
         F.min(F.when(F.col("kind") == "end", F.col("page"))).alias("end_page"),
+        F.sum("n_attempts").alias("attempts"),
+        F.sum("n_failed").alias("failed_attempts"),
     )
-    per_run_attempts = profile.groupBy(*RUN_KEY).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if(F.col("status") != 200).alias("failed_attempts"),
-    )
-    return (
-        at_k.join(per_run_pages, RUN_KEY)
-        .join(per_run_attempts, RUN_KEY)
-        .withColumn("data_pages", (F.col("k") - 1).cast("int"))
+    return per_run.select(
+        *RUN_KEY,
+        "k",
+        F.coalesce("k_kind", F.lit("missing")).alias("stop_kind"),
+        "total_records",
+        "end_page",
+        "attempts",
+        "failed_attempts",
+        (F.col("k") - 1).cast("int").alias("data_pages"),
     )
 
 

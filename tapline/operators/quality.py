@@ -1,8 +1,8 @@
 """Quality gates as report DataFrames, plus a separate enforce step.
 
 Every check is computed before anything fails, so a report always shows all
-results. Row-level checks of one batch share one aggregation; the unique-key
-check is the only other pass.
+results. All checks of a batch, the unique-key check included, come from
+one pass over the batch.
 """
 
 from __future__ import annotations
@@ -40,17 +40,23 @@ def silver_gate_report(batch: DataFrame, feeds: DataFrame, by: list[str] | None
     including empty ones.
     """
     by = by or ["feed"]
-    counts = batch.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.count_if(~F.col(flag)).alias(f"bad_{flag}") for flag, _ in FLAG_TOLERANCES],
+    flags = [flag for flag, _ in FLAG_TOLERANCES]
+    # One pass: first per (batch, id) -- NULL ids are one value -- then per
+    # batch. Both levels are sums, so a very frequent id (NULL, say) is
+    # combined map-side before it is shuffled.
+    per_id = batch.groupBy(*by, "id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(~F.col(f)).alias(f"bad_{f}") for f in flags]
+    )
+    counts = per_id.groupBy(*by).agg(
+        F.sum("n").alias("total"),
+        F.count_if(F.col("n") >= 2).alias("dup_ids"),
+        *[F.sum(f"bad_{f}").alias(f"bad_{f}") for f in flags],
     )
-    dup = duplicate_keys(batch, by=by).groupBy(*by).agg(F.count(F.lit(1)).alias("dup_ids"))
     base = (
         feeds.select(*by)
         .distinct()
         .join(counts, by, "left")
-        .join(dup, by, "left")
-        .fillna(0, subset=["total", "dup_ids"] + [f"bad_{flag}" for flag, _ in FLAG_TOLERANCES])
+        .fillna(0, subset=["total", "dup_ids"] + [f"bad_{f}" for f in flags])
     )
     total = F.col("total").cast("long")
     null_double = F.lit(None).cast("double")

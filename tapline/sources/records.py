@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tapline.functions.payload import element_record, with_payload
 from tapline.operators.pages import attempt_profile, page_responses
 from tapline.schemas import ATTEMPT_KEY, PAGE_KEY, RUN_KEY, SOURCE_FIELDS
-from tapline.session import join_small, spread
+from tapline.session import BROADCAST_ROW_LIMIT, join_small, spread
 from tapline.sources.landing import distinct_attempts
 
 SCAN_COLUMNS = PAGE_KEY + ["pos"] + SOURCE_FIELDS
@@ -45,11 +45,8 @@ def readable_responses(pages: DataFrame) -> DataFrame:
     )
 
 
-def explode_records(bodies: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per array element of each body: ``pos`` and the sixteen fields."""
-    keep = keep if keep is not None else PAGE_KEY
-    decoded = with_payload(bodies.withColumn("status", F.lit(200)))
-    exploded = decoded.select(*keep, F.posexplode("elements").alias("p0", "element"))
+def _explode_elements(df: DataFrame, keep: list[str]) -> DataFrame:
+    exploded = df.select(*keep, F.posexplode("elements").alias("p0", "element"))
     return exploded.select(
         *keep,
         (F.col("p0") + 1).cast("int").alias("pos"),
@@ -57,34 +54,83 @@ def explode_records(bodies: DataFrame, keep: list[str] | None = None) -> DataFra
     ).select(*keep, "pos", *[F.col(f"r.{f}").alias(f) for f in SOURCE_FIELDS])
 
 
+def explode_records(bodies: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per array element of each body: ``pos`` and the sixteen fields."""
+    keep = keep if keep is not None else PAGE_KEY
+    decoded = with_payload(bodies.withColumn("status", F.lit(200)))
+    return _explode_elements(decoded, keep)
+
+
 def chosen_bodies(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     """The body of each chosen attempt, once per attempt.
 
     The chosen keys come out of an aggregation, so their size is known only
     at run time: the semi-join is left to adaptive execution, which
     broadcasts the keys when the measured shuffle output is small and keeps a
-    shuffle join otherwise. Pages are hash-partitioned on the attempt key, so
-    removing landed copies afterwards needs no further shuffle.
+    shuffle join otherwise.
     """
     ok = spread(pages, ATTEMPT_KEY).where(F.col("status") == 200).select(*ATTEMPT_KEY, "body")
     return distinct_attempts(ok.join(chosen, ATTEMPT_KEY, "left_semi"))
 
 
+def readable_elements(run_pages: DataFrame, n_runs: int | None = None) -> DataFrame:
+    """Per readable page: its response's array elements (``elements``).
+
+    Each status-200 attempt is parsed once, on the map side. The response of
+    a page (its highest status-200 attempt) is chosen with one aggregation
+    keyed by page that carries the parsed elements, so landed copies collapse
+    map-side and bodies cross the network once. End pages are found on small
+    per-page facts; the per-run table is broadcast when ``n_runs`` (a
+    measured bound on its rows) is small, else joined by shuffle.
+    """
+    ok = spread(run_pages, PAGE_KEY).where(F.col("status") == 200).select(*ATTEMPT_KEY, "status", "body")
+    parsed = with_payload(ok).select(*ATTEMPT_KEY, "kind", "elements")
+    best = parsed.groupBy(*PAGE_KEY).agg(F.max_by(F.struct("kind", "elements"), "attempt").alias("r")).select(
+        *PAGE_KEY, F.col("r.kind").alias("kind"), F.col("r.elements").alias("elements")
+    )
+    end = best.where(F.col("kind") == "end").groupBy(*RUN_KEY).agg(F.min("page").alias("end_page"))
+    if n_runs is not None and n_runs <= BROADCAST_ROW_LIMIT:
+        end = F.broadcast(end)
+    return (
+        best.where(F.col("kind") == "data")
+        .join(end, RUN_KEY, "left")
+        .where(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
+        .select(*PAGE_KEY, "elements")
+    )
+
+
+class NoRunsToRead(RuntimeError):
+    """Raised by :func:`scan_runs` with ``require_runs`` when no run is given."""
+
+
+def _runs_and_pages(pages: DataFrame, runs: DataFrame, require_runs: bool) -> tuple[DataFrame, int]:
+    keys = runs.select(*RUN_KEY).distinct()
+    n_runs = keys.count()
+    if require_runs and n_runs == 0:
+        raise NoRunsToRead("no committed run exists to read")
+    small = n_runs <= BROADCAST_ROW_LIMIT
+    run_pages = pages.join(F.broadcast(keys) if small else keys, RUN_KEY, "left_semi")
+    return run_pages, n_runs
+
+
 def scan_elements(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Array elements of the given runs' readable pages as VARIANTs, with ``pos``."""
-    run_pages = pages_of_runs(pages, runs)
-    bodies = chosen_bodies(run_pages, readable_responses(run_pages))
-    decoded = with_payload(bodies.withColumn("status", F.lit(200)))
-    return decoded.select(*PAGE_KEY, F.posexplode("elements").alias("p0", "element")).select(
+    run_pages, n_runs = _runs_and_pages(pages, runs, False)
+    elements = readable_elements(run_pages, n_runs)
+    return elements.select(*PAGE_KEY, F.posexplode("elements").alias("p0", "element")).select(
         *PAGE_KEY, (F.col("p0") + 1).cast("int").alias("pos"), "element"
     )
 
 
-def scan_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Records of the given runs, one row per array element of their pages."""
-    run_pages = pages_of_runs(pages, runs)
-    chosen = readable_responses(run_pages)
-    return explode_records(chosen_bodies(run_pages, chosen))
+def scan_runs(pages: DataFrame, runs: DataFrame, require_runs: bool = False) -> DataFrame:
+    """Records of the given runs, one row per array element of their pages.
+
+    The run keys are counted once; that count bounds every per-run table, so
+    it decides between broadcast and shuffle joins. With ``require_runs``,
+    an empty run list raises :class:`NoRunsToRead`.
+    """
+    run_pages, n_runs = _runs_and_pages(pages, runs, require_runs)
+    return _explode_elements(readable_elements(run_pages, n_runs), PAGE_KEY)
 
 
 def scan_rejections(pages: DataFrame, runs: DataFrame) -> DataFrame:
