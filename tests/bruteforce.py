@@ -176,3 +176,32 @@ def batch_row(rec: dict) -> dict:
             parts.append(v)
     out["hash_merge"] = hashlib.sha256("||".join(parts).encode("utf-8")).hexdigest()
     return out
+
+
+def selected_runs(root: str) -> dict[tuple, str]:
+    """(feed, day) -> run id chosen for that day (pointer first, else greatest)."""
+    committed = defaultdict(set)
+    pointers = {}
+    for m in table(root, "run_markers"):
+        if m["run_id"] is not None and m["file_name"] == "_SUCCESS":
+            committed[(m["feed"], m["ingestion_date"])].add(m["run_id"])
+        elif m["run_id"] is None and m["file_name"] == "_LATEST":
+            pointers[(m["feed"], m["ingestion_date"])] = m["content"].strip(" \t\r\n")
+    out = {}
+    for day, runs in committed.items():
+        p = pointers.get(day)
+        out[day] = p if p in runs else max(runs)
+    return out
+
+
+def latest_runs(root: str) -> set[tuple]:
+    per_feed = {}
+    for (feed, day), run in selected_runs(root).items():
+        if feed not in per_feed or day > per_feed[feed][0]:
+            per_feed[feed] = (day, run)
+    return {(f, d, r) for f, (d, r) in per_feed.items()}
+
+
+def records(root: str, runs: set[tuple]) -> list[dict]:
+    keys = ["feed", "ingestion_date", "run_id", "page", "pos"] + FIELDS
+    return [dict(zip(keys, r)) for r in scan(root, runs)]
