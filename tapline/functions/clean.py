@@ -93,7 +93,7 @@ def standardize(raw: DataFrame, as_of: Column, strict: bool = False) -> DataFram
             address,
         )
     cleaned = {
-        "id": F.col("id"),
+        "id": field("id"),
         "name": trim_text(field("name")),
         "brewery_type": field("brewery_type"),
         "address": address,

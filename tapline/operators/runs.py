@@ -246,8 +246,18 @@ def run_identity(ts: Column) -> Column:
 
 
 def run_id_time(run_id: Column) -> Column:
-    """A run id ``yyyyMMdd_HHmmss`` read as a UTC timestamp."""
-    return F.to_timestamp(run_id, "yyyyMMdd_HHmmss")
+    """A run id ``yyyyMMdd_HHmmss`` read as a UTC time, whatever the session
+    time zone; NULL when the id does not spell a valid time."""
+    day = F.try_to_date(F.substring(run_id, 1, 8), "yyyyMMdd")
+    clock = F.substring(run_id, 10, 6)
+    valid = clock.rlike("^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$") & (F.substring(run_id, 9, 1) == "_")
+    seconds = (
+        F.unix_date(day).cast("long") * 86_400
+        + F.substring(clock, 1, 2).cast("long") * 3_600
+        + F.substring(clock, 3, 2).cast("long") * 60
+        + F.substring(clock, 5, 2).cast("long")
+    )
+    return F.when(valid & day.isNotNull() & (F.length(run_id) == 15), F.timestamp_seconds(seconds))
 
 
 def previous_in_feed(per_run: DataFrame, columns: list[str]) -> DataFrame:

@@ -94,3 +94,20 @@ def test_stream_upsert_matches_replay_of_commit_order(spark, sf0001, scratch):
     keyed = out.where(F.col("id").isNotNull())
     assert keyed.groupBy("id").count().where("count > 1").count() == 0
     assert out.count() >= L.venue_dim(spark, sf0001).count()
+
+
+def test_stream_quality_monitor_matches_committed_runs(spark, odd, scratch):
+    import bruteforce as B
+
+    got = {tuple(r[:3]): r for r in ST.stream_quality_monitor(spark, odd, workdir=scratch).collect()}
+    commits = {tuple(r[:3]) for r in E.bronze_ingest(spark, odd, warehouse=scratch + "/b").collect()}
+    assert set(got) == commits
+    per_run = {}
+    for rec in B.scan(odd, commits):
+        d = dict(zip(["feed", "ingestion_date", "run_id", "page", "pos"] + B.FIELDS, rec))
+        per_run.setdefault(rec[:3], []).append(B.batch_row(d))
+    for run, r in got.items():
+        rows = per_run.get(run, [])
+        assert r.total == len(rows)
+        assert abs(r.no_geolocation_ratio - sum(not x["has_geolocation"] for x in rows) / len(rows)) < 1e-12
+        assert abs(r.bad_encoding_ratio - sum(not x["has_proper_encoding"] for x in rows) / len(rows)) < 1e-12

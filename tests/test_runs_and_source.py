@@ -94,3 +94,14 @@ def test_max_pages_fails_long_runs(spark):
     rows = [page("e", n, 1, 200, b"[1]") for n in range(1, 6)]
     assert fetch(spark, rows, max_pages=3) == []
     assert len(fetch(spark, rows, max_pages=10)) == 5
+
+
+def test_run_id_time_is_utc_in_any_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.createDataFrame([("20240301_235959",), ("20240301_246000",), ("bad",)], "run_id string")
+        got = [r.t for r in df.select(F.unix_micros(R.run_id_time(F.col("run_id"))).alias("t")).collect()]
+        expected = int(dt.datetime(2024, 3, 1, 23, 59, 59, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+        assert got == [expected, None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
