@@ -183,7 +183,7 @@ def json_pages_scan(spark: SparkSession, root: str) -> DataFrame:
 def latest_snapshot_records(spark: SparkSession, root: str) -> DataFrame:
     """Records of each feed's latest valid snapshot, the curate batch input."""
     markers = L.run_markers(spark, root)
-    return scan_runs(L.feed_pages(spark, root), R.latest_valid_snapshot(markers))
+    return scan_runs(L.feed_pages(spark, root), R.latest_valid_snapshot(markers, check=False), require_runs=True)
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +272,8 @@ def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
 def silver_batch(spark: SparkSession, root: str, as_of=None, strict: bool = False) -> DataFrame:
     """The curate batch: latest snapshot records as dimension rows, with feed."""
     pages = L.feed_pages(spark, root)
-    records = scan_runs(pages, R.latest_valid_snapshot(L.run_markers(spark, root)))
+    selected = R.latest_valid_snapshot(L.run_markers(spark, root), check=False)
+    records = scan_runs(pages, selected, require_runs=True)
     return build_batch(records, _ts(as_of, landing_clock(pages)), strict=strict, leading=["feed"])
 
 
@@ -291,7 +292,7 @@ def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
 def silver_gate_report(spark: SparkSession, root: str) -> DataFrame:
     """Every silver gate per feed batch."""
     markers = L.run_markers(spark, root)
-    feeds = R.latest_valid_snapshot(markers).select("feed")
+    feeds = R.latest_valid_snapshot(markers, check=False).select("feed")
     return Q.silver_gate_report(silver_batch(spark, root), feeds)
 
 

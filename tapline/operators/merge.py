@@ -55,6 +55,7 @@ def merge_actions(
     strict: bool = False,
     check_source: bool = True,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    materialize: bool = True,
 ) -> DataFrame:
     """The merged table with an ``action`` column per row.
 
@@ -64,8 +65,11 @@ def merge_actions(
     broadcast semi-join. Larger sources use one full outer join on ``id``.
     """
     # The source is read up to three times (key check, size check, merge):
-    # materialise it once in the checkpoint folder.
-    source = cut_lineage(source.select(*DIMENSION_COLUMNS))
+    # materialise it once in the checkpoint folder, unless the caller already
+    # did (``materialize=False``).
+    source = source.select(*DIMENSION_COLUMNS)
+    if materialize:
+        source = cut_lineage(source)
     if check_source:
         assert_unique_source(source)
     target = target.select(*DIMENSION_COLUMNS)

@@ -98,7 +98,7 @@ def page_facts(profile: DataFrame) -> DataFrame:
     return cut_lineage(facts)
 
 
-def run_progress(profile: DataFrame) -> DataFrame:
+def run_progress(profile: DataFrame | None = None, facts: DataFrame | None = None) -> DataFrame:
     """Per run: where the fetch loop stops and what it gathered.
 
     Columns: run key, ``k`` (first page that is missing or not data),
@@ -106,8 +106,9 @@ def run_progress(profile: DataFrame) -> DataFrame:
     ``data_pages`` (k - 1), ``total_records`` (records on pages below k),
     ``end_page`` (smallest page whose response is ``end``), ``attempts``
     and ``failed_attempts`` (distinct rows, and those with an error status).
+    Pass ``facts`` (from :func:`page_facts`) to reuse them.
     """
-    facts = page_facts(profile)
+    facts = facts if facts is not None else page_facts(profile)
     k = first_stop_page(facts)
     per_run = facts.join(k, RUN_KEY).groupBy(*RUN_KEY).agg(
         F.first("k").alias("k"),

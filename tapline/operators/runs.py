@@ -90,14 +90,15 @@ class NoCommittedRun(RuntimeError):
     """Raised when no feed has a committed run to read."""
 
 
-def latest_valid_snapshot(markers: DataFrame) -> DataFrame:
+def latest_valid_snapshot(markers: DataFrame, check: bool = True) -> DataFrame:
     """Per feed: its newest day with a selectable committed run, and that run.
 
     Raises :class:`NoCommittedRun` when no feed has one. The check runs one
-    small action over the per-feed result.
+    small action over the per-feed result; callers that count the runs
+    anyway (the record scan) pass ``check=False`` and fail on their count.
     """
     result = latest_per_feed(latest_run_per_day(markers))
-    if result.isEmpty():
+    if check and result.isEmpty():
         raise NoCommittedRun("no committed run exists in the landing zone")
     return result
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions.payload import element_record, with_payload
 from tapline.operators.pages import attempt_profile, page_responses
+from tapline.operators.runs import NoCommittedRun
 from tapline.schemas import ATTEMPT_KEY, PAGE_KEY, RUN_KEY, SOURCE_FIELDS
 from tapline.session import BROADCAST_ROW_LIMIT, join_small, spread
 from tapline.sources.landing import distinct_attempts
@@ -99,7 +100,7 @@ def readable_elements(run_pages: DataFrame, n_runs: int | None = None) -> DataFr
     )
 
 
-class NoRunsToRead(RuntimeError):
+class NoRunsToRead(NoCommittedRun):
     """Raised by :func:`scan_runs` with ``require_runs`` when no run is given."""
 
 
