@@ -556,3 +556,142 @@ def paged_source(spark: SparkSession, root: str, max_pages: int = 10_000, wave_p
 
     pages = L.feed_pages(spark, root)
     return fetch_runs(pages.select(*RUN_KEY).distinct(), table_source(pages), max_pages, wave_pages)
+
+
+# ---------------------------------------------------------------- single rules and gates
+
+
+def _flag(spark: SparkSession, root: str, flag: str) -> DataFrame:
+    return add_flags(_standardized(spark, root)).select(*SCAN_KEY, flag)
+
+
+def flag_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """True when none of the checked text fields holds U+FFFD (NULL is clean)."""
+    return _flag(spark, root, "has_proper_encoding")
+
+
+def flag_website(spark: SparkSession, root: str) -> DataFrame:
+    """True when the record has a website (an empty one counts)."""
+    return _flag(spark, root, "has_website")
+
+
+def flag_address(spark: SparkSession, root: str) -> DataFrame:
+    """True when the composed address is not NULL, which it never is."""
+    return _flag(spark, root, "has_address")
+
+
+def flag_geolocation(spark: SparkSession, root: str) -> DataFrame:
+    """True when both coordinates are present (NaN counts as present)."""
+    return _flag(spark, root, "has_geolocation")
+
+
+def audit_timestamp(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The processing time stamped on every standardised record."""
+    return _standardized(spark, root, as_of).select(*SCAN_KEY, "ingestion_timestamp")
+
+
+def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Scanned records as exactly the dimension's eighteen columns, in order."""
+    pages = L.feed_pages(spark, root)
+    records = scan_runs(pages, R.committed_runs(L.run_markers(spark, root)))
+    return build_batch(records, landing_clock(pages))
+
+
+def check_flag_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """The four flag failure ratios of each feed batch against their tolerances."""
+    return silver_gate_report(spark, root).where(F.col("seq") >= 3)
+
+
+def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    """The non-empty gate of each feed batch and of the aggregate."""
+    silver_rows = silver_gate_report(spark, root).where(F.col("check_name") == "non_empty").select(
+        F.lit("silver").alias("layer"), "feed", "total", "passed"
+    )
+    gold_rows_ = gold_gate_report(spark, root).where(F.col("check_name") == "non_empty").select(
+        F.lit("gold").alias("layer"), F.lit(None).cast("string").alias("feed"), "total", "passed"
+    )
+    return silver_rows.unionByName(gold_rows_)
+
+
+def check_positive_metric(spark: SparkSession, root: str) -> DataFrame:
+    """The aggregate's positive-count gate (groups holding only NULL ids fail it)."""
+    return gold_gate_report(spark, root).where(F.col("check_name") == "positive_count")
+
+
+def check_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The aggregate's warning count of rows with a NULL country, state or type."""
+    return gold_gate_report(spark, root).where(F.col("check_name") == "null_keys")
+
+
+def scan_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Per committed run: responses rejected as unusable payloads, which give
+    no records, next to the data pages read."""
+    from tapline.sources.records import scan_rejections as rejections
+
+    markers = L.run_markers(spark, root)
+    return rejections(L.feed_pages(spark, root), R.committed_runs(markers))
+
+
+def feed_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Ids listed by more than one feed's latest snapshot; merging those
+    batches together fails by rule, so they need a decision first."""
+    ids = latest_snapshot_records(spark, root).where(F.col("id").isNotNull()).select("feed", "id").distinct()
+    return (
+        ids.groupBy("id")
+        .agg(F.count(F.lit(1)).alias("n_feeds"), F.array_sort(F.collect_list("feed")).alias("feeds"))
+        .where(F.col("n_feeds") >= 2)
+        .select("id", F.col("n_feeds").cast("long").alias("n_feeds"), "feeds")
+    )
+
+
+# ---------------------------------------------------------------- catalog tables
+
+
+def _catalog_location(spark: SparkSession, warehouse: str | None, name: str) -> str:
+    return _warehouse(spark, warehouse, name)
+
+
+def bootstrap_dimension(spark: SparkSession, root: str, warehouse: str | None = None, name: str = "tapline_silver.venue_dim") -> DataFrame:
+    """Create the dimension's database and partitioned table (if missing), with
+    comments and properties, load the stored dimension into it and read it back."""
+    from tapline.plans.catalog import create_dimension_table, load_dimension_table
+
+    location = _catalog_location(spark, warehouse, "catalog-silver")
+    create_dimension_table(spark, name, location)
+    load_dimension_table(spark, name, L.venue_dim(spark, root))
+    return spark.table(name).select(*DIMENSION_COLUMNS)
+
+
+def table_scan(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Read the dimension by its catalog name."""
+    bootstrap_dimension(spark, root, warehouse)
+    return spark.table("tapline_silver.venue_dim").select(*DIMENSION_COLUMNS)
+
+
+def bootstrap_aggregate(spark: SparkSession, root: str, warehouse: str | None = None, name: str = "tapline_gold.venue_counts") -> DataFrame:
+    """Create the aggregate's database and table (if missing) and fill it."""
+    from tapline.plans.catalog import create_aggregate_table, replace_aggregate
+
+    location = _catalog_location(spark, warehouse, "catalog-gold")
+    create_aggregate_table(spark, name, location)
+    replace_aggregate(spark, name, count_by_location(spark, root))
+    return spark.table(name)
+
+
+def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None, name: str = "tapline_gold.venue_counts") -> DataFrame:
+    """Replace every row of the aggregate table, keeping its comment and properties."""
+    from tapline.plans.catalog import create_aggregate_table, replace_aggregate
+
+    location = _catalog_location(spark, warehouse, "catalog-gold")
+    create_aggregate_table(spark, name, location)
+    replace_aggregate(spark, name, count_by_location(spark, root))
+    return spark.table(name)
+
+
+def run_commit(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Append one manifest row per committing run (the commit record alone)."""
+    from tapline.plans.bronze import append_commits
+
+    pages = L.feed_pages(spark, root)
+    path = _warehouse(spark, warehouse, "manifest") + "/manifest"
+    return append_commits(spark, pages, L.feed_registry(spark, root), path, _ts(as_of, landing_clock(pages)))

@@ -111,3 +111,38 @@ def test_stream_quality_monitor_matches_committed_runs(spark, odd, scratch):
         assert r.total == len(rows)
         assert abs(r.no_geolocation_ratio - sum(not x["has_geolocation"] for x in rows) / len(rows)) < 1e-12
         assert abs(r.bad_encoding_ratio - sum(not x["has_proper_encoding"] for x in rows) / len(rows)) < 1e-12
+
+
+def test_catalog_tables_keep_rows_comment_and_properties(spark, sf001, scratch):
+    dim = E.bootstrap_dimension(spark, sf001, warehouse=scratch + "/s", name="t_silver.venue_dim")
+    assert rows_of(dim) == rows_of(L.venue_dim(spark, sf001))
+    E.bootstrap_aggregate(spark, sf001, warehouse=scratch + "/g", name="t_gold.venue_counts")
+    again = E.full_refresh(spark, sf001, warehouse=scratch + "/g", name="t_gold.venue_counts")
+    assert rows_of(again) == rows_of(E.count_by_location(spark, sf001))
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES t_gold.venue_counts").collect()}
+    assert props.get("layer") == "gold" and props.get("load") == "full refresh"
+    info = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED t_gold.venue_counts").collect()}
+    assert info.get("Comment", "").startswith("Distinct trusted venues")
+
+
+def test_scan_rejections_and_id_conflicts(spark, odd):
+    import bruteforce as B
+
+    committed = {(m["feed"], m["ingestion_date"], m["run_id"]) for m in B.table(odd, "run_markers")
+                 if m["run_id"] is not None and m["file_name"] == "_SUCCESS"}
+    best = {}
+    for p in B.table(odd, "feed_pages"):
+        key = (p["feed"], p["ingestion_date"], p["run_id"], p["page"])
+        if key[:3] in committed and p["status"] == 200 and (key not in best or p["attempt"] > best[key]["attempt"]):
+            best[key] = p
+    want = Counter()
+    for key, p in best.items():
+        want[key[:3]] += B.classify(200, p["body"])[0] == "invalid"
+    got = {tuple(r[:3]): r.rejected_pages for r in E.scan_rejections(spark, odd).collect()}
+    assert got == dict(want)
+    feeds_of = {}
+    for rec in B.scan(odd, B.latest_runs(odd)):
+        if rec[5] is not None:
+            feeds_of.setdefault(rec[5], set()).add(rec[0])
+    conflicts = {i: sorted(f) for i, f in feeds_of.items() if len(f) >= 2}
+    assert {r.id: r.feeds for r in E.feed_id_conflicts(spark, odd).collect()} == conflicts
