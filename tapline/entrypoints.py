@@ -423,7 +423,7 @@ def _merge_inputs(spark: SparkSession, root: str, as_of=None):
     repeated ids."""
     batch = cut_lineage(silver_batch(spark, root, as_of))
     repeated = Q.duplicate_keys(batch.select("feed", "id"), by=["feed"]).select("feed").distinct()
-    source = batch.join(F.broadcast(repeated), "feed", "left_anti").select(*DIMENSION_COLUMNS)
+    source = batch.join(repeated, "feed", "left_anti").select(*DIMENSION_COLUMNS)
     return L.venue_dim(spark, root), source
 
 

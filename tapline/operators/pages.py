@@ -146,7 +146,7 @@ def run_outcomes(progress: DataFrame, registry: DataFrame) -> DataFrame:
         .when(F.col("total_records") < F.col("expected_min"), F.lit("below_minimum"))
         .otherwise(F.lit("complete"))
     )
-    return progress.join(F.broadcast(reg), "feed", "left").select(
+    return progress.join(reg, "feed", "left").select(
         *RUN_KEY,
         outcome.alias("outcome"),
         "data_pages",
@@ -164,7 +164,7 @@ def check_volume(progress: DataFrame, registry: DataFrame) -> DataFrame:
         & F.col("expected_min").isNotNull()
         & (F.col("total_records") >= F.col("expected_min"))
     )
-    return progress.join(F.broadcast(reg), "feed", "left").select(
+    return progress.join(reg, "feed", "left").select(
         *RUN_KEY, "total_records", "expected_min", F.coalesce(passed, F.lit(False)).alias("passed")
     )
 

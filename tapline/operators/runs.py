@@ -117,7 +117,7 @@ def retention_expired(
     keep_days = F.coalesce(F.col("retention_days"), F.lit(DEFAULT_RETENTION_DAYS)).cast("int")
     return (
         catalog.select(*RUN_KEY)
-        .join(F.broadcast(days), "feed", "left")
+        .join(days, "feed", "left")
         .withColumn("retention_days", keep_days)
         .where(F.col("ingestion_date") < F.date_sub(as_of.cast("date"), F.col("retention_days")))
         .join(page_rows, RUN_KEY, "left")
@@ -214,7 +214,7 @@ def skip_ingested_days(requests: DataFrame, markers: DataFrame, registry: DataFr
         .otherwise(F.lit("fetch"))
     )
     return (
-        requests.join(F.broadcast(reg), "feed", "left")
+        requests.join(reg, "feed", "left")
         .join(done, DAY_KEY, "left")
         .withColumn("done", F.coalesce("done", F.lit(False)))
         .select("request_id", "feed", "ingestion_date", decision.alias("decision"))
