@@ -41,12 +41,19 @@ def _changed(strict: bool) -> Column:
     return t.isNotNull() & s.isNotNull() & (t != s)
 
 
+def keyed_source_stats(source: DataFrame) -> tuple[int, int]:
+    """Rows with a non-NULL id, and the largest number of rows sharing one id,
+    from one aggregation (two numbers reach the driver)."""
+    per_id = source.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    row = per_id.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.max("n"), F.lit(0)).alias("most")).first()
+    return int(row["rows"]), int(row["most"])
+
+
 def assert_unique_source(source: DataFrame) -> None:
-    """Fail when a non-NULL id occurs twice in the source (one small action)."""
-    dup = source.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1)
-    if not dup.isEmpty():
-        sample = [r["id"] for r in dup.limit(5).collect()]
-        raise DuplicateSourceKey(f"source holds repeated ids, for example {sample}")
+    """Fail when a non-NULL id occurs twice in the source."""
+    _, most = keyed_source_stats(source)
+    if most > 1:
+        raise DuplicateSourceKey("source holds a non-NULL id in more than one row")
 
 
 def merge_actions(
@@ -70,8 +77,9 @@ def merge_actions(
     source = source.select(*DIMENSION_COLUMNS)
     if materialize:
         source = cut_lineage(source)
-    if check_source:
-        assert_unique_source(source)
+    n_keyed, most = keyed_source_stats(source)
+    if check_source and most > 1:
+        raise DuplicateSourceKey("source holds a non-NULL id in more than one row")
     target = target.select(*DIMENSION_COLUMNS)
     t_keyed = target.where(F.col("id").isNotNull())
     s_keyed = source.where(F.col("id").isNotNull())
@@ -93,7 +101,7 @@ def merge_actions(
             .select(*[F.col(f"row.{c}").alias(c) for c in DIMENSION_COLUMNS], "action")
         )
 
-    if s_keyed.count() <= broadcast_limit:
+    if n_keyed <= broadcast_limit:
         src = F.broadcast(_packed(s_keyed, "s"))
         matched = finish(_packed(t_keyed, "t").join(src, "id", "left"))
         seen = t_keyed.select("id").join(F.broadcast(s_keyed.select("id")), "id", "left_semi").distinct()
