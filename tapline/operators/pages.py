@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions.payload import with_payload
 from tapline.schemas import ATTEMPT_KEY, PAGE_KEY, RUN_KEY
-from tapline.session import cut_lineage, spread
+from tapline.session import cut_lineage
 from tapline.sources.landing import distinct_attempts
 
 
@@ -23,7 +23,7 @@ def attempt_profile(pages: DataFrame) -> DataFrame:
     and ``body_bytes``. The body is classified before de-duplication so the
     shuffle carries only these small columns.
     """
-    base = spread(pages, ATTEMPT_KEY).select(
+    base = pages.select(
         *ATTEMPT_KEY, "status", "body", F.octet_length("body").cast("int").alias("body_bytes")
     )
     profiled = with_payload(base).select(*ATTEMPT_KEY, "status", "kind", "reason", "n_records", "body_bytes")
@@ -171,7 +171,7 @@ def check_volume(progress: DataFrame, registry: DataFrame) -> DataFrame:
 
 def bad_pages(pages: DataFrame) -> DataFrame:
     """Status-200 attempts whose payload cannot be used, with the reason and body."""
-    ok = spread(pages, ATTEMPT_KEY).where(F.col("status") == 200)
+    ok = pages.where(F.col("status") == 200)
     classified = with_payload(ok.select(*ATTEMPT_KEY, "status", "body"))
     bad = classified.where(F.col("reason").isNotNull()).select(*ATTEMPT_KEY, "reason", "body")
     return distinct_attempts(bad)

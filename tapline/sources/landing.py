@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.schemas import ATTEMPT_KEY, DIMENSION_COLUMNS, LATEST_MARKER, SUCCESS_MARKER
-from tapline.session import prepare
+from tapline.schemas import ATTEMPT_KEY, DIMENSION_COLUMNS, LATEST_MARKER, PAGE_KEY, SUCCESS_MARKER
+from tapline.session import prepare, spread
 
 
 def table_path(root: str, name: str) -> str:
@@ -24,7 +24,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def feed_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_pages")
+    """The fetch log. When the files give fewer splits than the cluster has
+    cores, rows are hash-partitioned by page, so parsing uses every core and
+    per-page aggregations need no further shuffle; large inputs are read as
+    they are split."""
+    return spread(read_table(spark, root, "feed_pages"), PAGE_KEY)
 
 
 def run_markers(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tapline.functions.payload import element_record, with_payload
 from tapline.operators.pages import attempt_profile, page_responses
 from tapline.operators.runs import NoCommittedRun
 from tapline.schemas import ATTEMPT_KEY, PAGE_KEY, RUN_KEY, SOURCE_FIELDS
-from tapline.session import BROADCAST_ROW_LIMIT, join_small, spread
+from tapline.session import BROADCAST_ROW_LIMIT, join_small
 from tapline.sources.landing import distinct_attempts
 
 SCAN_COLUMNS = PAGE_KEY + ["pos"] + SOURCE_FIELDS
@@ -70,7 +70,7 @@ def chosen_bodies(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     broadcasts the keys when the measured shuffle output is small and keeps a
     shuffle join otherwise.
     """
-    ok = spread(pages, ATTEMPT_KEY).where(F.col("status") == 200).select(*ATTEMPT_KEY, "body")
+    ok = pages.where(F.col("status") == 200).select(*ATTEMPT_KEY, "body")
     return distinct_attempts(ok.join(chosen, ATTEMPT_KEY, "left_semi"))
 
 
@@ -84,7 +84,7 @@ def readable_elements(run_pages: DataFrame, n_runs: int | None = None) -> DataFr
     per-page facts; the per-run table is broadcast when ``n_runs`` (a
     measured bound on its rows) is small, else joined by shuffle.
     """
-    ok = spread(run_pages, PAGE_KEY).where(F.col("status") == 200).select(*ATTEMPT_KEY, "status", "body")
+    ok = run_pages.where(F.col("status") == 200).select(*ATTEMPT_KEY, "status", "body")
     parsed = with_payload(ok).select(*ATTEMPT_KEY, "kind", "elements")
     best = parsed.groupBy(*PAGE_KEY).agg(F.max_by(F.struct("kind", "elements"), "attempt").alias("r")).select(
         *PAGE_KEY, F.col("r.kind").alias("kind"), F.col("r.elements").alias("elements")
