@@ -460,13 +460,11 @@ def _warehouse(spark: SparkSession, warehouse: str | None, name: str) -> str:
 
 def raw_landing(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Each run's data pages, landed byte for byte up to the first stop."""
-    from tapline.plans.bronze import landed_pages
+    from tapline.plans.bronze import landed_pages, write_landed
     from tapline.sources.records import read_landed
 
     path = _warehouse(spark, warehouse, "raw-landing") + "/pages"
-    landed_pages(L.feed_pages(spark, root)).write.mode("errorifexists").partitionBy(
-        "feed", "ingestion_date", "run_id"
-    ).parquet(path)
+    write_landed(landed_pages(L.feed_pages(spark, root)), path, mode="errorifexists")
     return read_landed(spark, path).select(*PAGE_KEY, "body")
 
 
