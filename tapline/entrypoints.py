@@ -161,8 +161,8 @@ def marker_audit(spark: SparkSession, root: str) -> DataFrame:
 def retention_sweep(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Runs older than their feed's retention period, with rows to drop.
 
-    This is the report; :func:`tapline.plans.bronze.sweep_landing` writes
-    the landing tables without the expired runs.
+    This is the report; :func:`tapline.plans.bronze.sweep_landing` takes it
+    and writes the landing tables without the expired runs.
     """
     pages = L.feed_pages(spark, root)
     markers = L.run_markers(spark, root)

@@ -146,3 +146,21 @@ def test_scan_rejections_and_id_conflicts(spark, odd):
             feeds_of.setdefault(rec[5], set()).add(rec[0])
     conflicts = {i: sorted(f) for i, f in feeds_of.items() if len(f) >= 2}
     assert {r.id: r.feeds for r in E.feed_id_conflicts(spark, odd).collect()} == conflicts
+
+
+def test_retention_sweep_drops_expired_runs_only(spark, sf001, scratch):
+    from tapline.plans.bronze import sweep_landing
+
+    pages, markers = L.feed_pages(spark, sf001), L.run_markers(spark, sf001)
+    expired = E.retention_sweep(spark, sf001, as_of="2024-04-10")
+    n_expired_pages = expired.agg(F.sum("n_page_rows")).first()[0] or 0
+    assert expired.count() > 0
+    p_path, m_path = sweep_landing(spark, pages, markers, expired, scratch + "/swept")
+    kept_pages = spark.read.parquet(p_path)
+    assert kept_pages.count() == pages.count() - n_expired_pages
+    kept_runs = {tuple(r) for r in spark.read.parquet(m_path).where("run_id is not null").select("feed", "ingestion_date", "run_id").collect()}
+    assert not kept_runs & {tuple(r[:3]) for r in expired.collect()}
+    days_left = {(r.feed, r.ingestion_date) for r in kept_pages.select("feed", "ingestion_date").distinct().collect()}
+    days_left |= {(f, d) for f, d, _ in kept_runs}
+    for r in spark.read.parquet(m_path).where("run_id is null").collect():
+        assert (r.feed, r.ingestion_date) in days_left
