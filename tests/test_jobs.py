@@ -164,3 +164,19 @@ def test_retention_sweep_drops_expired_runs_only(spark, sf001, scratch):
     days_left |= {(f, d) for f, d, _ in kept_runs}
     for r in spark.read.parquet(m_path).where("run_id is null").collect():
         assert (r.feed, r.ingestion_date) in days_left
+
+
+def test_recovery_commits_only_complete_interrupted_runs(spark, odd, scratch):
+    from tapline.operators import pages as P
+    from tapline.plans.bronze import commit_recovered, interrupted_runs
+
+    progress = P.run_progress(P.attempt_profile(L.feed_pages(spark, odd)))
+    decisions = interrupted_runs(L.run_markers(spark, odd), progress, L.feed_registry(spark, odd))
+    to_commit = {tuple(r[:3]) for r in decisions.where("action = 'commit'").collect()}
+    manifest = commit_recovered(
+        spark, decisions, progress, L.feed_registry(spark, odd), scratch + "/manifest", F.current_timestamp()
+    )
+    committed = {tuple(r[:3]) for r in manifest.collect()}
+    assert committed <= to_commit
+    refetch = {tuple(r[:3]) for r in decisions.where("action = 'refetch'").collect()}
+    assert not committed & refetch
