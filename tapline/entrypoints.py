@@ -57,7 +57,8 @@ def _ts(value, default: Column) -> Column:
 
 
 def _date(value, default: Column) -> Column:
-    return default.cast("date") if value is None else F.lit(value).cast("date")
+    """A date parameter; by default the UTC date of the data clock."""
+    return R.utc_date(default) if value is None else F.lit(value).cast("date")
 
 
 # ---------------------------------------------------------------- pages

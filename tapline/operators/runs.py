@@ -246,6 +246,11 @@ def run_identity(ts: Column) -> Column:
     return F.struct(run_date.alias("run_date"), run_id.alias("run_id"))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def run_id_time(run_id: Column) -> Column:
     """A run id ``yyyyMMdd_HHmmss`` read as a UTC time, whatever the session
     time zone; NULL when the id does not spell a valid time."""

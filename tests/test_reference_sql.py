@@ -71,3 +71,18 @@ def test_stream_run_commit_matches_batch_ingest(spark, odd):
     sql = "SELECT * EXCLUDE (finished_at_utc) FROM (" + reference_sql("bronze_ingest") + ")"
     spark_only, sql_only = diff(streamed, duck(odd), sql)
     assert not spark_only and not sql_only
+
+
+@pytest.mark.parametrize("name,fn,sql_name", [
+    ("feed_freshness", E.feed_freshness, "feed_freshness"),
+    ("retention_sweep", E.retention_sweep, "retention_sweep"),
+    ("run_identity", E.run_identity, "run_identity"),
+    ("midnight_straddle_runs", E.midnight_straddle_runs, "midnight_straddle_runs"),
+])
+def test_results_do_not_depend_on_session_zone(spark, sf001, name, fn, sql_name):
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        spark_only, sql_only = diff(fn(spark, sf001), duck(sf001), reference_sql(sql_name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert not spark_only and not sql_only
