@@ -38,15 +38,27 @@ def strict_trusted(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_count_by_location(trusted: DataFrame, as_of: Column, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ids per location group with a HyperLogLog++ sketch.
+def distinct_estimate(col: str, lg_k: int) -> Column:
+    """Estimated distinct non-NULL values with a DataSketches HLL sketch of
+    2^lg_k buckets (relative standard error about 1.04 / 2^(lg_k / 2)).
 
-    Each group keeps a fixed-size sketch, so no (group, id) shuffle is needed;
-    ``rsd`` is the relative standard deviation (0.01 keeps the estimate within
-    5 percent with a wide margin). A group without ids estimates 0.
+    The sketch is a compact binary aggregation buffer that stays exact while
+    a group is small and is merged map-side, so a large group costs one
+    bounded sketch per task rather than a shuffle of its ids.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+# Sketch sizes: 2^14 buckets (error about 0.8 %) for 5 % bounds, 2^16 (about
+# 0.4 %) for 2 % bounds; both leave five standard errors of margin.
+LG_K_5_PERCENT = 14
+LG_K_2_PERCENT = 16
+
+
+def approx_count_by_location(trusted: DataFrame, as_of: Column, lg_k: int = LG_K_5_PERCENT) -> DataFrame:
+    """Estimated distinct ids per location group; a group without ids gives 0."""
     return trusted.groupBy(*LOCATION_KEYS).agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("brewery_count_est"),
+        distinct_estimate("id", lg_k).alias("brewery_count_est"),
         as_of.cast("timestamp").alias("last_update"),
     )
 
@@ -68,20 +80,20 @@ def location_rollup(trusted: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_groups(rows: DataFrame, keys: list[str], n: int = 20, rsd: float = 0.005) -> DataFrame:
+def approx_top_groups(rows: DataFrame, keys: list[str], n: int = 20, lg_k: int = LG_K_2_PERCENT) -> DataFrame:
     """The ``n`` groups with the most distinct ids, estimated with a sketch.
 
     Ranking needs only the per-group estimates, so one aggregation and a
     top-``n`` sort suffice; ``rank`` runs 1, 2, ... by estimate. The final
     window runs over the ``n`` kept rows only.
     """
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct("id", rsd).cast("double").alias("est_ids"))
+    est = rows.groupBy(*keys).agg(distinct_estimate("id", lg_k).alias("est_ids"))
     top = est.orderBy(F.col("est_ids").desc(), *[F.col(k).asc_nulls_first() for k in keys]).limit(n)
     order = Window.orderBy(F.col("est_ids").desc(), *[F.col(k).asc_nulls_first() for k in keys])
     ranked = top.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.select("rank", *keys, "est_ids")
 
 
-def approx_distinct_per(rows: DataFrame, keys: list[str], rsd: float = 0.01) -> DataFrame:
+def approx_distinct_per(rows: DataFrame, keys: list[str], lg_k: int = LG_K_5_PERCENT) -> DataFrame:
     """Estimated distinct non-NULL ids per group of ``keys``."""
-    return rows.groupBy(*keys).agg(F.approx_count_distinct("id", rsd).cast("double").alias("est_ids"))
+    return rows.groupBy(*keys).agg(distinct_estimate("id", lg_k).alias("est_ids"))
