@@ -10,7 +10,7 @@ import hashlib
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
@@ -205,3 +205,32 @@ def latest_runs(root: str) -> set[tuple]:
 def records(root: str, runs: set[tuple]) -> list[dict]:
     keys = ["feed", "ingestion_date", "run_id", "page", "pos"] + FIELDS
     return [dict(zip(keys, r)) for r in scan(root, runs)]
+
+
+TOLERANCES = [("has_geolocation", 0.40), ("has_address", 0.05), ("has_website", 0.60), ("has_proper_encoding", 0.01)]
+
+
+def batch_passes(rows: list[dict]) -> bool:
+    """The six silver gates of one batch."""
+    if not rows:
+        return False
+    ids = Counter(r["id"] for r in rows)
+    if any(c >= 2 for c in ids.values()):
+        return False
+    return all(sum(not r[f] for r in rows) / len(rows) <= t for f, t in TOLERANCES)
+
+
+def merge(target: list[dict], source: list[dict]) -> list[dict]:
+    """The default merge: replace changed, keep unchanged, insert new, keep the rest."""
+    by_id = {s["id"]: s for s in source if s["id"] is not None}
+    out, seen = [], set()
+    for t in target:
+        s = by_id.get(t["id"]) if t["id"] is not None else None
+        if s is None:
+            out.append(t)
+            continue
+        seen.add(t["id"])
+        changed = t["hash_merge"] is not None and s["hash_merge"] is not None and t["hash_merge"] != s["hash_merge"]
+        out.append(s if changed else t)
+    out += [s for s in source if s["id"] is None or s["id"] not in seen]
+    return out

@@ -180,3 +180,39 @@ def test_recovery_commits_only_complete_interrupted_runs(spark, odd, scratch):
     assert committed <= to_commit
     refetch = {tuple(r[:3]) for r in decisions.where("action = 'refetch'").collect()}
     assert not committed & refetch
+
+
+def _dim_key(r: dict) -> tuple:
+    def n(v):
+        return "NaN" if isinstance(v, float) and math.isnan(v) else v
+
+    return tuple(n(r[c]) for c in ["id", "name", "address", "city", "state", "country", "latitude", "hash_merge"])
+
+
+def test_curate_matches_python_gates_and_merge(spark, odd, scratch):
+    import bruteforce as B
+
+    out = E.curate_silver(spark, odd, as_of="2024-04-01 00:00:00", warehouse=scratch)
+    per_feed = {}
+    for rec in B.scan(odd, B.latest_runs(odd)):
+        d = dict(zip(["feed", "ingestion_date", "run_id", "page", "pos"] + B.FIELDS, rec))
+        per_feed.setdefault(rec[0], []).append(B.batch_row(d))
+    source = [r for rows in per_feed.values() if B.batch_passes(rows) for r in rows]
+    target = [r.asDict() for r in L.venue_dim(spark, odd).collect()]
+    want = Counter(_dim_key(r) for r in B.merge(target, source))
+    got = Counter(_dim_key(r.asDict()) for r in out.collect())
+    assert got == want
+
+
+def test_upsert_action_laws(spark, sf001):
+    acts = Counter(r.action for r in E.upsert_actions(spark, sf001).collect())
+    dim = L.venue_dim(spark, sf001)
+    keyed = dim.where(F.col("id").isNotNull())
+    assert keyed.groupBy("id").count().where("count > 1").count() == 0
+    from tapline.operators import quality as Q
+
+    batch = E.silver_batch(spark, sf001)
+    repeated = Q.duplicate_keys(batch.select("feed", "id"), by=["feed"]).select("feed").distinct()
+    n_source = batch.join(repeated, "feed", "left_anti").count()
+    assert acts["insert"] + acts["update"] + acts["unchanged"] == n_source
+    assert acts["update"] + acts["unchanged"] + acts["retained"] == dim.count()
