@@ -216,3 +216,33 @@ def test_upsert_action_laws(spark, sf001):
     n_source = batch.join(repeated, "feed", "left_anti").count()
     assert acts["insert"] + acts["update"] + acts["unchanged"] == n_source
     assert acts["update"] + acts["unchanged"] + acts["retained"] == dim.count()
+
+
+def test_replay_matches_day_by_day_python(spark, odd):
+    import datetime as dt
+
+    import bruteforce as B
+
+    def key(r: dict) -> tuple:
+        ts = r["ingestion_timestamp"]
+        if ts is not None and ts.tzinfo is not None:
+            ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return _dim_key(r) + (ts,)
+
+    selected = B.selected_runs(odd)
+    per_run = {}
+    for rec in B.scan(odd, {(f, d, r) for (f, d), r in selected.items()}):
+        d = dict(zip(["feed", "ingestion_date", "run_id", "page", "pos"] + B.FIELDS, rec))
+        row = B.batch_row(d)
+        row["ingestion_timestamp"] = dt.datetime.strptime(rec[2], "%Y%m%d_%H%M%S")
+        per_run.setdefault(rec[:3], []).append(row)
+    table = [r.asDict() for r in L.venue_dim(spark, odd).collect()]
+    for day in sorted({d for _, d in selected}):
+        source = []
+        for (feed, d), run in selected.items():
+            rows = per_run.get((feed, d, run), [])
+            if d == day and B.batch_passes(rows):
+                source += rows
+        table = B.merge(table, source)
+    got = Counter(key(r.asDict()) for r in E.replay_history(spark, odd).collect())
+    assert got == Counter(key(r) for r in table)
