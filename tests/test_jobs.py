@@ -246,3 +246,34 @@ def test_replay_matches_day_by_day_python(spark, odd):
         table = B.merge(table, source)
     got = Counter(key(r.asDict()) for r in E.replay_history(spark, odd).collect())
     assert got == Counter(key(r) for r in table)
+
+
+def test_stream_upsert_matches_marker_order_python(spark, odd, scratch):
+    import datetime as dt
+
+    import bruteforce as B
+
+    def naive(ts):
+        return ts.astimezone(dt.timezone.utc).replace(tzinfo=None) if ts is not None and ts.tzinfo else ts
+
+    def key(r: dict) -> tuple:
+        return _dim_key(r) + (naive(r["ingestion_timestamp"]),)
+
+    commits = {}
+    for m in B.table(odd, "run_markers"):
+        if m["run_id"] is not None and m["file_name"] == "_SUCCESS":
+            k = (m["feed"], m["ingestion_date"], m["run_id"])
+            commits[k] = min(commits.get(k, m["modified_at"]), m["modified_at"])
+    per_run = {}
+    for rec in B.scan(odd, set(commits)):
+        d = dict(zip(["feed", "ingestion_date", "run_id", "page", "pos"] + B.FIELDS, rec))
+        row = B.batch_row(d)
+        row["ingestion_timestamp"] = naive(commits[rec[:3]])
+        per_run.setdefault(rec[:3], []).append(row)
+    table = [r.asDict() for r in L.venue_dim(spark, odd).collect()]
+    for run in sorted(commits, key=lambda k: (commits[k], k[0], k[2])):
+        rows = per_run.get(run, [])
+        if B.batch_passes(rows):
+            table = B.merge(table, rows)
+    got = Counter(key(r.asDict()) for r in ST.stream_silver_upsert(spark, odd, workdir=scratch).collect())
+    assert got == Counter(key(r) for r in table)
