@@ -105,3 +105,27 @@ def test_run_id_time_is_utc_in_any_session_zone(spark):
         assert got == [expected, None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_http_fetch_loop_with_a_stand_in_opener():
+    import pandas as pd
+
+    from tapline.sources.paged import fetch_batches
+
+    # Made-up endpoint answers for the test: page 1 fails once, then succeeds.
+    answers = {"https://x.example/v1?page=1&per_page=2": [(503, b""), (200, b"[1, 2]")],
+               "https://x.example/v1?page=2&per_page=2": [(200, b"[]")]}
+
+    def open_url(url):
+        if url not in answers:
+            raise OSError("refused")
+        return answers[url].pop(0) if len(answers[url]) > 1 else answers[url][0]
+
+    rows = pd.DataFrame({
+        "feed": ["f"] * 4, "ingestion_date": [D1] * 4, "run_id": ["r"] * 4,
+        "page": [1, 1, 2, 3], "attempt": [1, 2, 1, 1],
+        "api_url": ["https://x.example/v1"] * 3 + ["https://y.example/v1"], "per_page": [2] * 4,
+    })
+    out = next(fetch_batches(iter([rows]), open_url, pause=0))
+    assert list(out["status"]) == [503, 200, 200, 599]
+    assert list(out["body"]) == [b"", b"[1, 2]", b"[]", b""]
