@@ -694,3 +694,10 @@ def run_commit(spark: SparkSession, root: str, as_of=None, warehouse: str | None
     pages = L.feed_pages(spark, root)
     path = _warehouse(spark, warehouse, "manifest") + "/manifest"
     return append_commits(spark, pages, L.feed_registry(spark, root), path, _ts(as_of, landing_clock(pages)))
+
+
+def upsert_strict_rejections(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Source rows the strict merge rejects (those without an id), reported
+    next to its result so none disappears silently."""
+    _, source = _merge_inputs(spark, root, as_of)
+    return M.rejected_sources(source)

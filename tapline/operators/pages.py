@@ -251,8 +251,3 @@ def late_rows_after_commit(pages: DataFrame, commits: DataFrame) -> DataFrame:
         .where(F.col("landed_at") > F.col("committed_at"))
         .select(*ATTEMPT_KEY, "landed_at", "committed_at", lateness.alias("lateness_seconds"))
     )
-
-
-def run_keys_of_pages(pages: DataFrame) -> DataFrame:
-    return pages.select(*RUN_KEY).distinct()
-

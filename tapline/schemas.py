@@ -88,7 +88,6 @@ DIMENSION_SCHEMA = T.StructType(
     ]
 )
 DIMENSION_COLUMNS = DIMENSION_SCHEMA.names
-DIMENSION_PARTITIONS = ["country", "state"]
 
 # The published aggregate, in table order; its grain is the first four columns.
 LOCATION_KEYS = ["country", "state", "city", "brewery_type"]
@@ -136,7 +135,6 @@ DEFAULT_RETENTION_DAYS = 30
 FETCH_ATTEMPTS = 3
 FETCH_PAUSE_SECONDS = 2.0
 FETCH_TIMEOUT_SECONDS = 30.0
-DEFAULT_PER_PAGE = 200
 
 # Marker file names of the landing zone.
 SUCCESS_MARKER = "_SUCCESS"

@@ -19,7 +19,6 @@ from tapline.operators.pages import attempt_profile, page_responses
 from tapline.operators.runs import NoCommittedRun
 from tapline.schemas import ATTEMPT_KEY, PAGE_KEY, RUN_KEY, SOURCE_FIELDS
 from tapline.session import BROADCAST_ROW_LIMIT, join_small
-from tapline.sources.landing import distinct_attempts
 
 SCAN_COLUMNS = PAGE_KEY + ["pos"] + SOURCE_FIELDS
 
@@ -29,22 +28,6 @@ def pages_of_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
     return join_small(pages, runs.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
 
 
-def readable_responses(pages: DataFrame) -> DataFrame:
-    """Per page to read: the attempt key of its ``data`` response below the
-    run's first ``end`` page (every data page when the run has no end page)."""
-    responses = page_responses(attempt_profile(pages))
-    end = (
-        responses.where(F.col("kind") == "end")
-        .groupBy(*RUN_KEY)
-        .agg(F.min("page").alias("end_page"))
-    )
-    return (
-        responses.where(F.col("kind") == "data")
-        .join(end, RUN_KEY, "left")
-        .where(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
-        .select(*ATTEMPT_KEY)
-    )
-
 
 def _explode_elements(df: DataFrame, keep: list[str]) -> DataFrame:
     exploded = df.select(*keep, F.posexplode("elements").alias("p0", "element"))
@@ -62,17 +45,6 @@ def explode_records(bodies: DataFrame, keep: list[str] | None = None) -> DataFra
     return _explode_elements(decoded, keep)
 
 
-def chosen_bodies(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The body of each chosen attempt, once per attempt.
-
-    The chosen keys come out of an aggregation, so their size is known only
-    at run time: the semi-join is left to adaptive execution, which
-    broadcasts the keys when the measured shuffle output is small and keeps a
-    shuffle join otherwise.
-    """
-    ok = pages.where(F.col("status") == 200).select(*ATTEMPT_KEY, "body")
-    return distinct_attempts(ok.join(chosen, ATTEMPT_KEY, "left_semi"))
-
 
 def readable_elements(run_pages: DataFrame, n_runs: int | None = None) -> DataFrame:
     """Per readable page: its response's array elements (``elements``).
