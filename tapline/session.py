@@ -26,6 +26,10 @@ def build_session(app_name: str = "tapline", master: str | None = None, **conf:
         "spark.ui.enabled": "false",
         # Pages may repeat a key inside one object; the last value wins.
         "spark.sql.variant.allowDuplicateKeys": "true",
+        # Stream state (one key per fetch attempt for de-duplication) lives in
+        # RocksDB on local disk instead of the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update(conf)
     for key, value in settings.items():
