@@ -277,3 +277,9 @@ def test_stream_upsert_matches_marker_order_python(spark, odd, scratch):
             table = B.merge(table, rows)
     got = Counter(key(r.asDict()) for r in ST.stream_silver_upsert(spark, odd, workdir=scratch).collect())
     assert got == Counter(key(r) for r in table)
+
+
+def test_run_commit_rerun_appends_nothing(spark, sf0001, scratch):
+    first = E.run_commit(spark, sf0001, warehouse=scratch).count()
+    assert E.run_commit(spark, sf0001, warehouse=scratch).count() == first
+    assert first == E.bronze_ingest(spark, sf0001, warehouse=scratch + "/b").count()

@@ -263,3 +263,55 @@ def test_trusted_type_counts_and_gates(spark, root):
             if c >= 2:
                 want_dup[(feed, i, c)] += 1
     assert dup == want_dup
+
+
+def test_approx_top_cities_bounds(spark, root):
+    groups = defaultdict(set)
+    for r in B.records(root, B.latest_runs(root)):
+        s = B.batch_row(r)
+        if s["city"] is not None and s["id"] is not None:
+            groups[(s["country"], s["city"])].add(s["id"])
+        elif s["city"] is not None:
+            groups.setdefault((s["country"], s["city"]), set())
+    exact = {k: len(v) for k, v in groups.items()}
+    got = E.approx_top_cities(spark, root).collect()
+    assert len(got) == min(20, len(exact))
+    twentieth = sorted(exact.values(), reverse=True)[min(20, len(exact)) - 1]
+    assert [r.rank for r in got] == list(range(1, len(got) + 1))
+    for r in got:
+        n = exact[(r.country, r.city)]
+        assert abs(r.est_ids - n) <= 0.02 * n
+        assert n >= 0.98 * twentieth
+    assert [r.est_ids for r in got] == sorted((r.est_ids for r in got), reverse=True)
+
+
+def test_strict_batch_equals_default_on_clean_records(spark, root):
+    from pyspark.sql import functions as F
+
+    from tapline.functions.clean import round_coordinate
+    from tapline.plans.batch import build_batch
+
+    records = E.latest_snapshot_records(spark, root)
+    clean = F.lit(True)
+    for c in B.FIELDS:
+        clean = clean & (F.col(c).isNull() | (F.trim(F.col(c)) != ""))
+    for c, bound in [("latitude", 90.0), ("longitude", 180.0)]:
+        v = round_coordinate(F.col(c))
+        clean = clean & (v.isNull() | (~F.isnan(v) & (F.abs(v) <= bound)))
+    # A record whose address parts are all NULL has no blank, but the strict
+    # rules make its address NULL (has_address false) where the default makes
+    # it '' (true); the two rules differ there by design, so it is left out.
+    some_address = F.coalesce("address_1", "street", "address_2", "address_3").isNotNull()
+    raw = records.where(clean & some_address)
+    key = ["feed", "ingestion_date", "run_id", "page", "pos"]
+    as_of = F.lit("2024-04-01").cast("timestamp")
+    default = build_batch(raw, as_of, leading=key)
+    strict = build_batch(raw, as_of, strict=True, leading=key)
+    cols = [c for c in default.columns if c != "hash_merge"]
+
+    def norm(r):
+        return tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
+
+    assert raw.count() > 0
+    assert Counter(norm(r) for r in strict.select(*cols).collect()) == Counter(norm(r) for r in default.select(*cols).collect())
+    assert strict.where(F.length("hash_merge") != 64).count() == 0
