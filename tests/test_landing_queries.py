@@ -136,3 +136,47 @@ def test_paged_source_simulation(spark, odd):
                 want[r] += 1
     got = Counter(tuple(r[:5]) + (bytes(r.body),) for r in E.paged_source(spark, odd, wave_pages=2).collect())
     assert got == want
+
+
+def test_recover_interrupted_runs(spark, odd):
+    prog = _progress(odd)
+    registry = {r["feed"]: r for r in B.table(odd, "feed_registry")}
+    committed = {(m["feed"], m["ingestion_date"], m["run_id"]) for m in B.table(odd, "run_markers")
+                 if m["run_id"] is not None and m["file_name"] == "_SUCCESS"}
+    want = Counter()
+    seen_days = set()
+    for m in B.table(odd, "run_markers"):
+        if m["run_id"] is not None or m["file_name"] != "_SUCCESS":
+            continue
+        day = (m["feed"], m["ingestion_date"])
+        if day in seen_days:
+            continue
+        seen_days.add(day)
+        try:
+            payload = json.loads(m["content"])
+        except ValueError:
+            payload = None
+        rid = payload.get("run_id") if isinstance(payload, dict) else None
+        rid = rid if isinstance(rid, str) else None
+        if rid is not None and day + (rid,) in committed:
+            continue
+        run = day + (rid,)
+        has_pages = run in prog
+        complete = has_pages and prog[run][1] == "end"
+        total = prog[run][2] if complete else None
+        reg = registry.get(m["feed"])
+        commit = complete and total > 0 and reg is not None and total >= reg["expected_min"]
+        want[run + (has_pages, complete, total, "commit" if commit else "refetch")] += 1
+    got = Counter(tuple(r) for r in E.recover_interrupted_runs(spark, odd).collect())
+    assert got == want
+
+
+def test_retained_records(spark, odd):
+    current = {rec[5] for rec in B.scan(odd, B.latest_runs(odd)) if rec[5] is not None}
+    want = Counter()
+    for r in B.table(odd, "venue_dim"):
+        if r["id"] is not None and r["id"] not in current:
+            ts = r["ingestion_timestamp"].replace(tzinfo=None) if r["ingestion_timestamp"] else None
+            want[(r["id"], r["name"], r["country"], r["state"], ts)] += 1
+    got = Counter(tuple(r) for r in E.retained_records(spark, odd).collect())
+    assert got == want
