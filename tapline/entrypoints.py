@@ -27,7 +27,7 @@ from tapline.operators import profile as PR
 from tapline.operators import quality as Q
 from tapline.operators import runs as R
 from tapline.plans.batch import build_batch
-from tapline.schemas import DIMENSION_COLUMNS, PAGE_KEY, RUN_KEY
+from tapline.schemas import DIMENSION_COLUMNS, PAGE_KEY, RUN_KEY, SOURCE_FIELDS
 from tapline.sources import landing as L
 from tapline.session import cut_lineage
 from tapline.sources.records import scan_elements, scan_runs
@@ -69,9 +69,15 @@ def page_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.page_profile(L.feed_pages(spark, root))
 
 
-def bad_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Status-200 payloads that cannot be used, with the reason and raw body."""
-    return P.bad_pages(L.feed_pages(spark, root))
+def bad_page_quarantine(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Status-200 payloads that cannot be used, with the reason and raw body.
+
+    The rows are written to their own quarantine table (the record scan never
+    reads them) and returned from it.
+    """
+    path = _warehouse(spark, warehouse, "quarantine") + "/bad_pages"
+    P.bad_pages(L.feed_pages(spark, root)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def duplicate_page_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -252,9 +258,19 @@ def row_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return build_batch(records, landing_clock(pages), leading=SCAN_KEY).select(*SCAN_KEY, "hash_merge")
 
 
-def encoding_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Records whose text carries U+FFFD, naming the affected fields."""
-    return PR.encoding_quarantine(_standardized(spark, root))
+def encoding_quarantine(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Records whose text carries U+FFFD, naming the affected fields.
+
+    The quarantine table keeps each record's raw source values next to the
+    affected field names; the result reads the key, id and fields from it.
+    """
+    pages = L.feed_pages(spark, root)
+    records = scan_runs(pages, R.committed_runs(L.run_markers(spark, root)))
+    raw = records.select(*SCAN_KEY, F.struct(*[F.col(f) for f in SOURCE_FIELDS]).alias("raw"), *SOURCE_FIELDS)
+    flagged = PR.encoding_quarantine(clean.standardize(raw, landing_clock(pages)), keep=["raw"])
+    path = _warehouse(spark, warehouse, "quarantine") + "/bad_encoding"
+    flagged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select(*SCAN_KEY, "id", "bad_fields")
 
 
 def coordinate_outliers(spark: SparkSession, root: str) -> DataFrame:

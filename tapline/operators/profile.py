@@ -93,13 +93,16 @@ def city_variants(records: DataFrame) -> DataFrame:
     )
 
 
-def encoding_quarantine(standardized: DataFrame) -> DataFrame:
-    """Standardised records whose text holds U+FFFD, naming the fields."""
+def encoding_quarantine(standardized: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Standardised records whose text holds U+FFFD, naming the fields.
+
+    ``keep`` names extra columns carried along (the raw record, say).
+    """
     bad = F.array_compact(F.array(*[F.when(has_bad_encoding(F.col(c)), F.lit(c)) for c in ENCODING_CHECKED]))
     return (
         standardized.withColumn("bad_fields", bad)
         .where(F.size("bad_fields") > 0)
-        .select(*SCAN_KEY, "id", "bad_fields")
+        .select(*SCAN_KEY, "id", "bad_fields", *(keep or []))
     )
 
 
