@@ -57,6 +57,8 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd():
-    path = os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd")
-    alt = data_dir("odd")
-    return alt if os.path.isdir(alt) else path
+    """The small table set with NULLs, repeated rows and repeated keys."""
+    for path in (data_dir("odd"), os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd")):
+        if os.path.isdir(path):
+            return path
+    pytest.skip("the odd table set is not present")
