@@ -120,6 +120,28 @@ def merge_actions(
     return out
 
 
+def has_changes(target: DataFrame, source: DataFrame, strict: bool = False) -> bool:
+    """Whether merging ``source`` would insert or update any row.
+
+    Decided from the source side alone: a NULL-id source row (default rules)
+    or a source id that is new or carries a changed hash. Only the target's
+    ``id`` and ``hash_merge`` columns are read, and one row at most reaches
+    the driver.
+    """
+    if not strict and not source.where(F.col("id").isNull()).isEmpty():
+        return True
+    t = target.where(F.col("id").isNotNull()).select("id", F.col("hash_merge").alias("t_hash"))
+    s = source.where(F.col("id").isNotNull()).select("id", F.col("hash_merge").alias("s_hash"))
+    if strict:
+        changed = F.col("t_id").isNull() | ~F.col("t_hash").eqNullSafe(F.col("s_hash"))
+    else:
+        changed = F.col("t_id").isNull() | (
+            F.col("t_hash").isNotNull() & F.col("s_hash").isNotNull() & (F.col("t_hash") != F.col("s_hash"))
+        )
+    joined = s.join(t.withColumn("t_id", F.col("id")), "id", "left")
+    return not joined.where(changed).isEmpty()
+
+
 def upsert(target: DataFrame, source: DataFrame, strict: bool = False, **kwargs) -> DataFrame:
     """The merged table: the eighteen dimension columns."""
     return merge_actions(target, source, strict=strict, **kwargs).select(*DIMENSION_COLUMNS)

@@ -145,3 +145,14 @@ def test_gold_gates(spark):
         Q.enforce(Q.gold_gate_report(agg))
     only_city = agg.where(F.col("state").isNotNull()).withColumn("brewery_count", F.lit(1))
     assert {x.check_name: x for x in Q.gold_gate_report(only_city).collect()}["null_keys"].passed is True
+
+
+def test_has_changes(spark):
+    target = frame(spark, [dim_row("a", "h1"), dim_row("b", None)])
+    assert M.has_changes(target, frame(spark, [dim_row("a", "h1")])) is False
+    assert M.has_changes(target, frame(spark, [dim_row("a", "h2")])) is True
+    assert M.has_changes(target, frame(spark, [dim_row("b", "h2")])) is False
+    assert M.has_changes(target, frame(spark, [dim_row("c", "h2")])) is True
+    assert M.has_changes(target, frame(spark, [dim_row(None, "h2")])) is True
+    assert M.has_changes(target, frame(spark, [dim_row(None, "h2")]), strict=True) is False
+    assert M.has_changes(target, frame(spark, [dim_row("b", "h2")]), strict=True) is True
