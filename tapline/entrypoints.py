@@ -29,7 +29,7 @@ from tapline.operators import runs as R
 from tapline.plans.batch import build_batch
 from tapline.schemas import DIMENSION_COLUMNS, PAGE_KEY, RUN_KEY, SOURCE_FIELDS
 from tapline.sources import landing as L
-from tapline.session import cut_lineage
+from tapline.session import cut_lineage, scratch_path
 from tapline.sources.records import scan_elements, scan_runs
 
 SCAN_KEY = PAGE_KEY + ["pos"]
@@ -61,6 +61,12 @@ def _date(value, default: Column) -> Column:
     return R.utc_date(default) if value is None else F.lit(value).cast("date")
 
 
+def _warehouse(spark: SparkSession, warehouse: str | None, name: str) -> str:
+    """The folder a writing query uses: ``warehouse`` when given, else a new
+    folder under the session's checkpoint root."""
+    return warehouse.rstrip("/") if warehouse else scratch_path(spark, name)
+
+
 # ---------------------------------------------------------------- pages
 
 
@@ -469,12 +475,6 @@ def upsert_changed_strict(spark: SparkSession, root: str, as_of=None) -> DataFra
 # rows the job produced, read back from storage.
 
 
-def _warehouse(spark: SparkSession, warehouse: str | None, name: str) -> str:
-    from tapline.session import scratch_path
-
-    return warehouse.rstrip("/") if warehouse else scratch_path(spark, name)
-
-
 def raw_landing(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Each run's data pages, landed byte for byte up to the first stop."""
     from tapline.plans.bronze import landed_pages, write_landed
