@@ -717,3 +717,10 @@ def upsert_strict_rejections(spark: SparkSession, root: str, as_of=None) -> Data
     next to its result so none disappears silently."""
     _, source = _merge_inputs(spark, root, as_of)
     return M.rejected_sources(source)
+
+
+def run_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: how long fetching and landing took, and how long until the
+    commit marker, to track ingest latency per feed."""
+    commits = R.committed_runs(L.run_markers(spark, root))
+    return P.run_durations(L.feed_pages(spark, root), commits)

@@ -251,3 +251,27 @@ def late_rows_after_commit(pages: DataFrame, commits: DataFrame) -> DataFrame:
         .where(F.col("landed_at") > F.col("committed_at"))
         .select(*ATTEMPT_KEY, "landed_at", "committed_at", lateness.alias("lateness_seconds"))
     )
+
+
+def run_durations(pages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per run: first fetch, last landing, the commit time and the spans.
+
+    ``commits`` holds the run key and ``committed_at`` (runs without a commit
+    get NULLs there). One aggregation over small columns of the fetch log.
+    """
+    per_run = pages.groupBy(*RUN_KEY).agg(
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+
+    def seconds(later: str, earlier: str):
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+    return per_run.join(commits.select(*RUN_KEY, "committed_at"), RUN_KEY, "left").select(
+        *RUN_KEY,
+        "first_fetched_at",
+        "last_landed_at",
+        "committed_at",
+        seconds("last_landed_at", "first_fetched_at").alias("fetch_seconds"),
+        seconds("committed_at", "first_fetched_at").alias("commit_seconds"),
+    )

@@ -33,6 +33,7 @@ CASES = [
     ("gold_gate_report", E.gold_gate_report, "gold_gate_report"),
     ("location_rollup", E.location_rollup, "location_rollup"),
     ("bronze_ingest", E.bronze_ingest, "bronze_ingest"),
+    ("run_duration", E.run_duration, "run_duration"),
 ]
 
 
