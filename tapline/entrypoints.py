@@ -724,3 +724,10 @@ def run_duration(spark: SparkSession, root: str) -> DataFrame:
     commit marker, to track ingest latency per feed."""
     commits = R.committed_runs(L.run_markers(spark, root))
     return P.run_durations(L.feed_pages(spark, root), commits)
+
+
+def stale_venues(spark: SparkSession, root: str, as_of=None, horizon_days: int = 30) -> DataFrame:
+    """Per country and state: dimension rows not refreshed within the horizon
+    (30 days before the newest dimension time by default)."""
+    dim = L.venue_dim(spark, root)
+    return A.stale_venues(dim, _ts(as_of, dimension_clock(dim)), horizon_days)

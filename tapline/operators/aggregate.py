@@ -97,3 +97,18 @@ def approx_top_groups(rows: DataFrame, keys: list[str], n: int = 20, lg_k: int =
 def approx_distinct_per(rows: DataFrame, keys: list[str], lg_k: int = LG_K_5_PERCENT) -> DataFrame:
     """Estimated distinct non-NULL ids per group of ``keys``."""
     return rows.groupBy(*keys).agg(distinct_estimate("id", lg_k).alias("est_ids"))
+
+
+def stale_venues(dimension: DataFrame, as_of: Column, horizon_days: int) -> DataFrame:
+    """Per country and state: venues whose row was last refreshed more than
+    ``horizon_days`` days before ``as_of``, next to all venues there.
+
+    Sizes a cleanup of venues no feed refreshes any more; one aggregation with
+    map-side combining (a state holding most venues is summed per task first).
+    """
+    cutoff = as_of.cast("timestamp") - F.make_interval(days=F.lit(horizon_days))
+    return dimension.groupBy("country", "state").agg(
+        F.count(F.lit(1)).cast("long").alias("n_venues"),
+        F.count_if(F.col("ingestion_timestamp") < cutoff).cast("long").alias("n_stale"),
+        F.min("ingestion_timestamp").alias("oldest_refresh"),
+    )

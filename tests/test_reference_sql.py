@@ -34,6 +34,7 @@ CASES = [
     ("location_rollup", E.location_rollup, "location_rollup"),
     ("bronze_ingest", E.bronze_ingest, "bronze_ingest"),
     ("run_duration", E.run_duration, "run_duration"),
+    ("stale_venues", E.stale_venues, "stale_venues"),
 ]
 
 
