@@ -22,6 +22,9 @@ from tapline.session import BROADCAST_ROW_LIMIT, join_small
 
 SCAN_COLUMNS = PAGE_KEY + ["pos"] + SOURCE_FIELDS
 
+# An empty JSON array, with JSON white space (space, tab, CR, LF) around and inside.
+EMPTY_ARRAY_PATTERN = r"^[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*$"
+
 
 def pages_of_runs(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The fetch-log rows of the given runs (a run-key DataFrame)."""
@@ -61,7 +64,18 @@ def readable_elements(run_pages: DataFrame, n_runs: int | None = None) -> DataFr
     best = parsed.groupBy(*PAGE_KEY).agg(F.max_by(F.struct("kind", "elements"), "attempt").alias("r")).select(
         *PAGE_KEY, F.col("r.kind").alias("kind"), F.col("r.elements").alias("elements")
     )
-    end = best.where(F.col("kind") == "end").groupBy(*RUN_KEY).agg(F.min("page").alias("end_page"))
+    # End pages need no parse: a response is an empty array exactly when its
+    # text is '[' and ']' with JSON white space around them (the pattern
+    # stops at the first character of a data page).
+    is_end = F.col("body").cast("string").rlike(EMPTY_ARRAY_PATTERN)
+    end = (
+        ok.select(*ATTEMPT_KEY, is_end.alias("is_end"))
+        .groupBy(*PAGE_KEY)
+        .agg(F.max_by("is_end", "attempt").alias("is_end"))
+        .where("is_end")
+        .groupBy(*RUN_KEY)
+        .agg(F.min("page").alias("end_page"))
+    )
     if n_runs is not None and n_runs <= BROADCAST_ROW_LIMIT:
         end = F.broadcast(end)
     return (

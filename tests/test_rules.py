@@ -131,3 +131,17 @@ def test_payload_kinds(spark, body, kind, n):
 def test_error_status_is_error(spark):
     df = spark.createDataFrame([(503, bytearray(b"[]"))], "status int, body binary")
     assert with_payload(df).first().kind == "error"
+
+
+@pytest.mark.parametrize(
+    "body",
+    [b"[]", b" [ ] \n", b"[\t]", b"[\r\n]", b"[1]", b"[] x", b"", b"[", b"]", b"[[]]", b"\xa0[]", b"[]\xff"],
+)
+def test_empty_array_pattern_agrees_with_parser(spark, body):
+    from tapline.sources.records import EMPTY_ARRAY_PATTERN
+
+    df = spark.createDataFrame([(200, bytearray(body))], "status int, body binary")
+    r = with_payload(df).select(
+        (F.col("kind") == "end").alias("parsed"), F.col("body").cast("string").rlike(EMPTY_ARRAY_PATTERN).alias("pattern")
+    ).first()
+    assert r.parsed == r.pattern
