@@ -82,16 +82,22 @@ def page_facts(profile: DataFrame) -> DataFrame:
     materialised in the checkpoint folder because every run-level summary
     reads it several times.
     """
-    best = F.max(F.when(F.col("status") == 200, F.struct("attempt", "kind", "n_records")))
+    # The response is the highest status-200 attempt. Its kind travels as a
+    # small integer code so every aggregate buffer is fixed-width and the
+    # aggregation stays hash-based.
+    ok_attempt = F.when(F.col("status") == 200, F.col("attempt"))
+    code = F.when(F.col("kind") == "end", 1).when(F.col("kind") == "data", 2).when(F.col("kind") == "invalid", 3)
     facts = profile.groupBy(*PAGE_KEY).agg(
-        best.alias("r"),
+        F.max(ok_attempt).alias("attempt"),
+        F.max_by(code, ok_attempt).alias("code"),
+        F.max_by(F.col("n_records"), ok_attempt).alias("n_records"),
         F.count(F.lit(1)).alias("n_attempts"),
         F.count_if(F.col("status") != 200).alias("n_failed"),
     ).select(
         *PAGE_KEY,
-        F.col("r.attempt").alias("attempt"),
-        F.col("r.kind").alias("kind"),
-        F.col("r.n_records").alias("n_records"),
+        "attempt",
+        F.when(F.col("code") == 1, "end").when(F.col("code") == 2, "data").when(F.col("code") == 3, "invalid").alias("kind"),
+        "n_records",
         "n_attempts",
         "n_failed",
     )
