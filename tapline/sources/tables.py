@@ -164,9 +164,15 @@ def bootstrap_table(
     properties: dict[str, str] | None = None,
     column_comments: dict[str, str] | None = None,
 ) -> None:
-    """Create the database and the Parquet table if they do not exist."""
+    """Create the database and the Parquet table if they do not exist.
+
+    The database is placed beside the table's location, so nothing is
+    created in the session's working directory.
+    """
     if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+        parent = location.rstrip("/").rsplit("/", 1)[0]
+        db = name.split(".")[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{parent}/{db}.db'")
     parts = [f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns(schema, column_comments)}) USING parquet"]
     if partition_by:
         parts.append(f"PARTITIONED BY ({', '.join(partition_by)})")
