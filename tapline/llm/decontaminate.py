@@ -20,6 +20,7 @@ searched for. Without items or without texts the result is empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -131,27 +132,32 @@ def closest(item: np.ndarray, window: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(origin[end]), end
 
 
-def _search(batches: Iterator[pa.RecordBatch], items: Items, edits: float) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words = split_words(batch.column("text"), lower=True)
-        item, begin, at = items.candidates(words.key)
-        lengths = items.lengths[item]
-        slack = np.ceil(lengths * edits).astype(np.int64) + 1
-        owner = np.searchsorted(words.first, at, "right") - 1
-        rows: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for d, n, start, size, room in set(zip(owner.tolist(), item.tolist(), begin.tolist(), lengths.tolist(), slack.tolist())):
-            if rows.get((d, n), (1,))[0] == 0:
-                continue
-            low, high = max(start - room, words.first[d]), min(start + size + room, words.first[d + 1])
-            cost, a, b = closest(items.words[n], words.key[low:high])
-            found = (cost, int(low - words.first[d]) + a, int(low - words.first[d]) + b)
-            if cost <= edits * size and found < rows.get((d, n), (size + 1,)):
-                rows[d, n] = found
-        hits = [(d, items.ids[n], *found) for (d, n), found in sorted(rows.items())]
-        d, n, cost, a, b = zip(*hits) if hits else ((),) * 5
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(d, pa.int64())), *(pa.array(x, pa.int64()) for x in (n, cost, a, b))],
-            ["id", "item_id", "edits", "start_word", "end_word"])
+def _search(texts: pa.Array, items: Items, edits: float) -> list[tuple[int, int, int, int, int]]:
+    """Text number, item id, edits, first and last word of every item found in ``texts``."""
+    words = split_words(texts, lower=True)
+    item, begin, at = items.candidates(words.key)
+    lengths = items.lengths[item]
+    slack = np.ceil(lengths * edits).astype(np.int64) + 1
+    owner = np.searchsorted(words.first, at, "right") - 1
+    best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    for text, n, start, size, room in set(zip(*(x.tolist() for x in (owner, item, begin, lengths, slack)))):
+        if text == len(texts) or best.get((text, n), (1,))[0] == 0:
+            continue
+        own = int(words.first[text])
+        low, high = max(start - room, own), min(start + size + room, int(words.first[text + 1]))
+        cost, first, last = closest(items.words[n], words.key[low:high])
+        found = (cost, low - own + first, low - own + last)
+        if cost <= edits * size and found < best.get((text, n), (size + 1,)):
+            best[text, n] = found
+    return [(text, items.ids[n], *found) for (text, n), found in sorted(best.items())]
+
+
+def _passes(benchmark: DataFrame, per_pass: int) -> Iterator[Items]:
+    """All items, in parts of about ``per_pass``, so that what each task holds is bounded."""
+    passes = max(1, -(-benchmark.count() // per_pass))
+    for n in range(passes):
+        own = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).select("item_id", "text").filter("item_id is not null").toArrow()
+        yield Items(own["item_id"].to_pylist(), split_words(pa.array(own["text"].to_pylist(), pa.large_string()), lower=True))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, id_col: str = "doc_id", text: str = "text", per_pass: int = ITEMS_PER_PASS) -> DataFrame:
@@ -160,18 +166,32 @@ def find_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, id_col
     ``edits`` is the largest share of an item's words that may be inserted, left
     out or replaced. Gives the document's id, ``item_id``, ``edits``, and the
     words ``start_word`` to ``end_word`` (exclusive) of the closest stretch.
-    ``benchmark`` has ``item_id`` (integer) and ``text``; it is read in passes of about
-    ``per_pass`` items, so what each task holds is bounded.
+    ``benchmark`` has ``item_id`` (integer) and ``text``; the corpus is read once
+    for every ``per_pass`` items.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    passes = max(1, -(-benchmark.count() // per_pass))
-    found = None
-    for n in range(passes):
-        own = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).select("item_id", "text").toArrow()
-        items = Items(own["item_id"].to_pylist(), split_words(pa.array(own["text"].to_pylist(), pa.large_string()), lower=True))
-        part = rows.mapInArrow(
-            lambda batches, items=items: _search(batches, items, edits),
-            f"id {kind}, item_id long, edits long, start_word long, end_word long")
-        found = part if found is None else found.unionByName(part)
-    return found.withColumnRenamed("id", id_col)
+    names = ["item_id", "edits", "start_word", "end_word"]
+
+    def search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = np.array(_search(batch.column("text"), items, edits), dtype=np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(found[0])), *map(pa.array, found[1:])], ["id", *names])
+
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, " + ", ".join(f"{n} long" for n in names)
+    parts = [rows.mapInArrow(lambda b, items=items: search(b, items), schema) for items in _passes(benchmark, per_pass)]
+    return reduce(DataFrame.unionByName, parts).withColumnRenamed("id", id_col)
+
+
+def drop_documents_with_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, text: str = "text", per_pass: int = ITEMS_PER_PASS) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item, with all their columns."""
+    column, schema = docs.columns.index(text), docs.schema
+
+    def clean(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            keep = np.ones(batch.num_rows, dtype=bool)
+            keep[[row for row, *_ in _search(batch.column(column), items, edits)]] = False
+            yield batch.filter(pa.array(keep))
+
+    for items in _passes(benchmark, per_pass):
+        docs = docs.mapInArrow(lambda b, items=items: clean(b, items), schema)
+    return docs

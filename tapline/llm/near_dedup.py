@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tapline.llm.components import components
 from tapline.llm.linking import BLOCK, link_groups
-from tapline.llm.words import mix, run_keys, slices, split_words
+from tapline.llm.words import distinct, mix, run_keys, slices, split_words
 from tapline.session import cut_lineage
 
 BANDS, ROWS = 32, 5
@@ -56,7 +56,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         if len(short):
             whole = words.key[words.first[short][:, None] + np.arange(n)]
             keys[at[short]] = [run_keys(row, n)[0] for row in whole]
-    sets = [np.unique(keys[a:b]) for a, b in zip(at[:-1], at[1:])]
+    sets = [distinct(keys[a:b]) for a, b in zip(at[:-1], at[1:])]
     return (np.concatenate(sets) if sets else keys), np.concatenate(([0], np.cumsum([len(s) for s in sets], dtype=np.int64)))
 
 

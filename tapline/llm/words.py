@@ -39,6 +39,14 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys, sorted."""
+    keys = np.sort(keys)
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    return keys[new]
+
+
 class _Powers:
     """Powers of an odd number and of its inverse, modulo 2**64."""
 
@@ -66,7 +74,8 @@ class Words:
     """The words of several texts, one after the other.
 
     ``start`` and ``stop`` are byte positions in ``data``, ``key`` the words'
-    keys, and text ``d`` owns the words ``first[d]`` to ``first[d + 1]``.
+    keys. Text ``d`` owns the words ``first[d]`` to ``first[d + 1]`` and the
+    bytes ``at[d]`` to ``at[d + 1]``.
     """
 
     data: np.ndarray
@@ -74,6 +83,7 @@ class Words:
     stop: np.ndarray
     first: np.ndarray
     key: np.ndarray
+    at: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -110,7 +120,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     opens[joints] |= inside[1:-1][joints]
     closes[joints - 1] |= inside[1:-1][joints - 1]
     start, stop = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(data, start, stop, np.searchsorted(start, at), _word_keys(data, start, stop))
+    return Words(data, start, stop, np.searchsorted(start, at), _word_keys(data, start, stop), at)
 
 
 def _word_keys(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
