@@ -171,8 +171,9 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     rows = docs.select(
         F.col(id_col).alias("doc"), F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text)).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     starts = cut_lineage(_places(rows.select("id", "text").mapInArrow(lambda b: _keyed(b, width, True), SPANS)))
-    near = rows.join(starts, "id").select("id", "text", "spans")
-    windows = cut_lineage(_places(near.mapInArrow(lambda b: _keyed(b, width, False), SPANS)))
+    near = rows.join(starts, "id").select("doc", "id", "text", "spans")
+    # Left in one plan with the join below, so that both use one shuffle of the texts.
+    windows = _places(near.mapInArrow(lambda b: _keyed(b, width, False), SPANS))
     return rows.join(windows, "id", "left").select("doc", "text", "spans").mapInArrow(
         lambda b: _cut(b, width), f"doc {rows.schema['doc'].dataType.simpleString()}, n_words long, n_removed long, kept_text string"
     ).withColumnRenamed("doc", id_col)
