@@ -14,6 +14,8 @@ evaluated inside the plan rather than collected to the driver.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -662,43 +664,53 @@ def feed_id_conflicts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- catalog tables
 
 
+def _catalog_name(root: str, table: str) -> str:
+    """The table's name with a suffix for its landing root, so that roots do not share tables."""
+    return f"{table}_{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
 def _catalog_location(spark: SparkSession, warehouse: str | None, name: str) -> str:
     return _warehouse(spark, warehouse, name)
 
 
-def bootstrap_dimension(spark: SparkSession, root: str, warehouse: str | None = None, name: str = "tapline_silver.venue_dim") -> DataFrame:
-    """Create the dimension's database and partitioned table (if missing), with
-    comments and properties, load the stored dimension into it and read it back."""
+def bootstrap_dimension(spark: SparkSession, root: str, warehouse: str | None = None, name: str | None = None) -> DataFrame:
+    """Create the dimension's database and partitioned table, with comments and
+    properties, and load the stored dimension into it. A table that exists
+    already is left as it is. Returns the table's rows."""
     from tapline.plans.catalog import create_dimension_table, load_dimension_table
 
-    location = _catalog_location(spark, warehouse, "catalog-silver")
-    create_dimension_table(spark, name, location)
-    load_dimension_table(spark, name, L.venue_dim(spark, root))
+    name = name or _catalog_name(root, "tapline_silver.venue_dim")
+    if not spark.catalog.tableExists(name):
+        create_dimension_table(spark, name, _catalog_location(spark, warehouse, "catalog-silver"))
+        load_dimension_table(spark, name, L.venue_dim(spark, root))
     return spark.table(name).select(*DIMENSION_COLUMNS)
 
 
-def table_scan(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Read the dimension by its catalog name."""
-    bootstrap_dimension(spark, root, warehouse)
-    return spark.table("tapline_silver.venue_dim").select(*DIMENSION_COLUMNS)
+def table_scan(spark: SparkSession, root: str, warehouse: str | None = None, name: str | None = None) -> DataFrame:
+    """Read the dimension by its catalog name; its rows are never changed. The
+    table is created first where the catalog has none for this root."""
+    return bootstrap_dimension(spark, root, warehouse, name)
 
 
-def bootstrap_aggregate(spark: SparkSession, root: str, warehouse: str | None = None, name: str = "tapline_gold.venue_counts") -> DataFrame:
-    """Create the aggregate's database and table (if missing) and fill it."""
+def bootstrap_aggregate(spark: SparkSession, root: str, warehouse: str | None = None, name: str | None = None) -> DataFrame:
+    """Create the aggregate's database and table and fill it. A table that exists
+    already is left as it is. Returns the table's rows."""
     from tapline.plans.catalog import create_aggregate_table, replace_aggregate
 
-    location = _catalog_location(spark, warehouse, "catalog-gold")
-    create_aggregate_table(spark, name, location)
-    replace_aggregate(spark, name, count_by_location(spark, root))
+    name = name or _catalog_name(root, "tapline_gold.venue_counts")
+    if not spark.catalog.tableExists(name):
+        create_aggregate_table(spark, name, _catalog_location(spark, warehouse, "catalog-gold"))
+        replace_aggregate(spark, name, count_by_location(spark, root))
     return spark.table(name)
 
 
-def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None, name: str = "tapline_gold.venue_counts") -> DataFrame:
-    """Replace every row of the aggregate table, keeping its comment and properties."""
-    from tapline.plans.catalog import create_aggregate_table, replace_aggregate
+def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None, name: str | None = None) -> DataFrame:
+    """Replace every row of the aggregate table, keeping its comment and properties.
+    The table is created first where the catalog has none for this root."""
+    from tapline.plans.catalog import replace_aggregate
 
-    location = _catalog_location(spark, warehouse, "catalog-gold")
-    create_aggregate_table(spark, name, location)
+    name = name or _catalog_name(root, "tapline_gold.venue_counts")
+    bootstrap_aggregate(spark, root, warehouse, name)
     replace_aggregate(spark, name, count_by_location(spark, root))
     return spark.table(name)
 

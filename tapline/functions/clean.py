@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 # A decimal number with optional sign and exponent, or NaN / Infinity in any
 # case with an optional sign; matched after surrounding white space is removed.
 NUMBER_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?$"
-SPECIAL_NUMBER_PATTERN = r"(?i)^[+-]?(nan|infinity)$"
+INFINITY_PATTERN = r"(?i)^[+-]?infinity$"
+NAN_PATTERN = r"(?i)^[+-]?nan$"
+# Letters that the full mappings turn into several when capitalised, such as U+00DF.
+UNCHANGED_LETTERS = "".join(chr(c) for c in range(0x80, 0xFB50) if len(chr(c).title()) > 1)
+# A noncharacter, never part of a text, that takes the place of a word's first letter.
+GUARD = "\ufdd0"
 # Unicode white space around a coordinate.
 EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 
@@ -27,8 +32,14 @@ def trim_text(c: Column) -> Column:
 
 
 def title_case(c: Column) -> Column:
-    """Trim spaces, lower-case, then capitalise the first letter after each space."""
-    return F.initcap(F.trim(c))
+    """Trim spaces, lower-case, then capitalise the first letter after each space.
+
+    Each letter maps to one letter: a final sigma gets no form of its own, and
+    letters without a single capital stay as they are.
+    """
+    simple = F.translate(F.trim(c), "\u03a3\u0130", "\u03c3i")
+    guarded = F.regexp_replace(simple, f"(^| )(?=[{UNCHANGED_LETTERS}])", f"$1{GUARD}")
+    return F.translate(F.initcap(guarded), GUARD, "")
 
 
 def resolve_state(current: Column, legacy: Column) -> Column:
@@ -49,8 +60,8 @@ def normalize_phone(c: Column) -> Column:
 def parse_coordinate(c: Column) -> Column:
     """Text to double: decimal numbers, NaN and Infinity; anything else NULL."""
     stripped = F.regexp_replace(c, EDGE_WHITESPACE, "")
-    valid = stripped.rlike(NUMBER_PATTERN) | stripped.rlike(SPECIAL_NUMBER_PATTERN)
-    return F.when(valid, stripped.cast("double"))
+    valid = stripped.rlike(NUMBER_PATTERN) | stripped.rlike(INFINITY_PATTERN)
+    return F.when(stripped.rlike(NAN_PATTERN), F.lit(float("nan"))).when(valid, stripped.try_cast("double"))
 
 
 def round_coordinate(c: Column) -> Column:

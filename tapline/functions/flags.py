@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +14,9 @@ from tapline.schemas import (
 )
 
 
-def has_bad_encoding(c: Column) -> Column:
-    """True when the text holds U+FFFD; NULL counts as clean (False)."""
-    return F.coalesce(c, F.lit("")).contains(REPLACEMENT_CHAR)
+def has_bad_encoding(*columns: Column) -> Column:
+    """True when any of the texts holds U+FFFD, found by one search over all of them."""
+    return F.instr(F.concat_ws("", *columns), REPLACEMENT_CHAR) > 0
 
 
 def quality_flags(df: DataFrame, strict: bool = False) -> DataFrame:
@@ -27,13 +25,12 @@ def quality_flags(df: DataFrame, strict: bool = False) -> DataFrame:
     ``has_address`` is always true by default because an all-NULL address is
     composed as ``''``; strict mode also treats a blank address as missing.
     """
-    bad = reduce(lambda a, b: a | b, [has_bad_encoding(F.col(c)) for c in ENCODING_CHECKED])
     address_present = F.col("address").isNotNull()
     if strict:
         address_present = address_present & (F.trim(F.col("address")) != "")
     return df.withColumns(
         {
-            "has_proper_encoding": ~bad,
+            "has_proper_encoding": ~has_bad_encoding(*map(F.col, ENCODING_CHECKED)),
             "has_geolocation": F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
             "has_address": address_present,
             "has_website": F.col("website_url").isNotNull(),

@@ -2,9 +2,10 @@
 
 A status-200 page is usable only when its bytes are valid UTF-8 and hold
 exactly one JSON value, and that value is an array. The checks run inside the
-JVM: the body is wrapped as ``[ <body> ]`` and parsed strictly into a VARIANT,
-so trailing text after the first value, two values, or an empty body all fail
-to give a one-element array.
+JVM: the body is wrapped as ``[ <body>, <hash of body> ]`` and parsed strictly
+into a VARIANT. The parser stops at the end of the first complete value, so only
+a body of exactly one value leaves the hash as the second and last element;
+text after the value, two values or an empty body do not.
 
 Kinds: ``error`` (status other than 200), ``invalid`` (unusable payload),
 ``end`` (an empty array) and ``data`` (a non-empty array).
@@ -22,40 +23,57 @@ from pyspark.sql import functions as F
 from tapline.schemas import RAW_RECORD_DDL
 
 
+# A parsed value holds up to 128 MiB; larger bodies cannot be told from broken ones.
+MAX_PARSED_BYTES = 120 * 1024 * 1024
+
+
 def body_text(body: Column) -> Column:
     """The body bytes seen as text (no validation)."""
     return body.cast("string")
 
 
-def wrapped_json(body: Column) -> Column:
-    """Strict parse of ``[body]`` as VARIANT; NULL when that is not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), body_text(body), F.lit("]")))
+def wrapped_json(text: Column) -> Column:
+    """Strict parse of ``[text, hash of text]`` as VARIANT; NULL when that is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def holds_one_value(wrapped: Column, text: Column) -> Column:
+    """Whether ``wrapped`` (from :func:`wrapped_json`) holds one JSON value and nothing after it."""
+    return F.coalesce(
+        (F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(), F.lit(False))
+
+
+def one_json_value(text: Column) -> Column:
+    """The single JSON value of a short text as VARIANT; NULL when it holds anything else."""
+    wrapped = wrapped_json(text)
+    return F.when(holds_one_value(wrapped, text), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def with_payload(df: DataFrame, status: str = "status", body: str = "body") -> DataFrame:
     """Add ``kind``, ``reason``, ``n_records`` and ``elements`` for each row.
 
-    ``reason`` is set for invalid payloads: ``not_utf8``, ``not_json`` or
-    ``not_array``. ``n_records`` is the array length for ``end`` and
+    ``reason`` is set for invalid payloads: ``not_utf8``, ``not_json``,
+    ``not_array`` or ``too_large`` (beyond what a parsed value can hold). ``n_records`` is the array length for ``end`` and
     ``data``. ``elements`` holds the array's elements as VARIANTs.
     """
     ok = F.col(status) == 200
     parsed = df.withColumns(
         {
             "_utf8": F.is_valid_utf8(body_text(F.col(body))),
-            "_w": F.when(ok, wrapped_json(F.col(body))),
+            "_w": F.when(ok, wrapped_json(body_text(F.col(body)))),
         }
     )
     checked = parsed.withColumns(
         {
-            "_one": F.try_variant_get("_w", "$[0]", "variant").isNotNull()
-            & F.try_variant_get("_w", "$[1]", "variant").isNull(),
+            "_one": holds_one_value(F.col("_w"), body_text(F.col(body))),
             "elements": F.try_variant_get("_w", "$[0]", "array<variant>"),
         }
     ).drop("_w")
     reason = (
         F.when(~ok, F.lit(None).cast("string"))
         .when(~F.col("_utf8"), F.lit("not_utf8"))
+        .when(~F.col("_one") & (F.octet_length(F.col(body)) >= MAX_PARSED_BYTES), F.lit("too_large"))
         .when(~F.col("_one"), F.lit("not_json"))
         .when(F.col("elements").isNull(), F.lit("not_array"))
     )

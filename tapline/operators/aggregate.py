@@ -44,9 +44,10 @@ def distinct_estimate(col: str, lg_k: int) -> Column:
 
     The sketch is a compact binary aggregation buffer that stays exact while
     a group is small and is merged map-side, so a large group costs one
-    bounded sketch per task rather than a shuffle of its ids.
+    bounded sketch per task rather than a shuffle of its ids. Sketches skip
+    empty texts, so values go in with a prefix and ``''`` counts as one.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_k)).cast("double")
 
 
 # Sketch sizes: 2^14 buckets (error about 0.8 %) for 5 % bounds, 2^16 (about

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapline.functions.payload import one_json_value
 from tapline.schemas import (
     DEFAULT_RETENTION_DAYS,
     POINTER_WHITESPACE,
@@ -134,7 +135,7 @@ def retention_expired(
 def marker_payload(content: Column) -> Column:
     """Struct of ``run_id``, ``total_pages`` and ``total_records`` from a
     marker's JSON text; each NULL when missing or of another JSON type."""
-    v = F.try_parse_json(content)
+    v = one_json_value(content)
 
     def typed(path: str, kinds: tuple[str, ...], to: str) -> Column:
         value = F.try_variant_get(v, path, "variant")
