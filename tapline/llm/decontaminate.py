@@ -10,9 +10,9 @@ several walks with new coins and samples bring the chance to miss a passage down
 Walks start at every word of every document and every item. Walks that meet never part, so those that
 meet before the first sampled step are followed once. Each shared key names an
 item-sized window of the document, and the exact edit distance between the item
-and the window decides. With a tenth of its words edited, an item of 12 words is
-found 19 times in 20 and one of 20 words or more practically always; an unedited
-one is always found.
+and the window decides. An unedited item is always found. With a tenth of
+its words edited, an item of 10 words is found nine times in ten and one of 15
+words or more practically always.
 
 Words are compared without regard to the case of A-Z or to the kind of white
 space. Items of fewer than ``MIN_WORDS`` words are ordinary phrases and are not
@@ -29,11 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapline.llm.words import Words, mix, slices, split_words
+from tapline.llm.words import Words, mix, run_keys, slices, split_words
 
 MIN_WORDS = 8
 #: Walks, words sampled from each, and the last step at which one may be.
-WALKS, SAMPLES = 5, 4
+WALKS, SAMPLES = 8, 4
 LAST_STEP = 5 + 2 * (SAMPLES - 1)
 #: Benchmark items that are searched for in one pass over the corpus.
 ITEMS_PER_PASS = 20_000
@@ -72,6 +72,14 @@ class _Walk:
         return begun, before, key
 
 
+class _Straight:
+    """Reads ``MIN_WORDS`` words in a row, so that unedited items are never missed."""
+
+    def keys(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        at = np.arange(max(0, len(words) - LAST_STEP - MIN_WORDS))
+        return at, at + MIN_WORDS - 1, run_keys(words, MIN_WORDS)[at]
+
+
 def _padded(words: np.ndarray) -> np.ndarray:
     return np.concatenate((words, np.zeros(LAST_STEP + 1, dtype=np.uint64)))
 
@@ -83,7 +91,7 @@ class Items:
         self.ids = ids
         self.words = [words.key[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
         self.lengths = np.array([len(w) for w in self.words], dtype=np.int64)
-        self.walks = [_Walk(n) for n in range(WALKS)]
+        self.walks = [_Straight(), *map(_Walk, range(WALKS))]
         keys, item, place = [], [], []
         for n, own in enumerate(self.words):
             if len(own) >= MIN_WORDS:
