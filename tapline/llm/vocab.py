@@ -16,7 +16,8 @@ import numpy as np
 #: Where Python's and Unicode's white space differ: str.split() also cuts at these.
 _EXTRA_SPACE = re.compile("[\x1c-\x1f]")
 _NOT_SPACE = re.compile("(?:[^\\s]|[\x1c-\x1f])+")
-_REMEMBERED = 1_000_000
+#: Pieces cost a call of the tokenizer, words only a few look-ups.
+_PIECES, _WORDS = 1_000_000, 250_000
 
 
 def words_of(text: str) -> list[str]:
@@ -55,12 +56,12 @@ class WordIds(dict):
             pieces, found = self._pieces, []
             for piece in self._PIECE.findall(lower):
                 if piece not in pieces:
-                    if len(pieces) >= _REMEMBERED:
+                    if len(pieces) >= _PIECES:
                         pieces.clear()
                     pieces[piece] = self._encode(piece)
                 found.append(pieces[piece])
             ids = b"".join(found)
-        if len(self) >= _REMEMBERED:
+        if len(self) >= _WORDS:
             self.clear()
         self[word] = ids
         return ids
