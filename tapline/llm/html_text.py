@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -89,6 +90,10 @@ class TreeBuilder(HTMLParser):
         else:
             self._close({tag}, FENCES - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """HTML has no marked sections: they are comments up to the next ``>``."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
 
@@ -183,8 +188,12 @@ def layout(node: Node) -> list[str]:
 def render(html: str) -> str:
     """The visible text of a page."""
     builder = TreeBuilder()
-    builder.feed(html)
+    end = html.rfind(">") + 1  # no tag ends after this, so the rest is text
+    builder.feed(html[:end])
+    in_comment = builder.rawdata.startswith("<!--")
     builder.close()
+    if not in_comment:
+        builder.handle_data(unescape(html[end:]))
     return "\n".join(layout(builder.root))
 
 

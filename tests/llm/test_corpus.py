@@ -223,3 +223,11 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     good = {r.doc_id for r in quality.quality_scores(documents, spark.read.parquet(f"{sf001}/labels.parquet")).filter("predicted = 1").collect()}
     single = {r.doc_id for r in near_dedup.near_duplicates(documents).groupBy("component_id").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1").collect()}
     assert packed <= good - leaks and packed >= (good & single) - leaks
+
+
+def test_broken_markup_is_text():
+    assert html_text.render("a<![foo[b>c") == "ac"
+    assert html_text.render("<p>x</p>1 &lt; 2 <b") == "x\n\n1 < 2 <b"
+    assert html_text.render("x<!-- a > b") == "x"
+    unclosed = "<a " * 20_000  # takes minutes when each is sought to the end of the page
+    assert html_text.render(unclosed).count("<a") == 20_000
