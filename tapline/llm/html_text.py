@@ -190,10 +190,9 @@ def render(html: str) -> str:
     builder = TreeBuilder()
     end = html.rfind(">") + 1  # no tag ends after this, so the rest is text
     builder.feed(html[:end])
-    in_comment = builder.rawdata.startswith("<!--")
-    builder.close()
-    if not in_comment:
-        builder.handle_data(unescape(html[end:]))
+    if not builder.rawdata.startswith("<!--"):  # an open comment hides the rest
+        builder.close()
+        builder.handle_data(unescape(html[end:].partition("<!--")[0]))
     return "\n".join(layout(builder.root))
 
 
