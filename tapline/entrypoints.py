@@ -743,3 +743,61 @@ def stale_venues(spark: SparkSession, root: str, as_of=None, horizon_days: int =
     (30 days before the newest dimension time by default)."""
     dim = L.venue_dim(spark, root)
     return A.stale_venues(dim, _ts(as_of, dimension_clock(dim)), horizon_days)
+
+
+def request_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and day: how long page requests took, and how many were lost."""
+    return P.request_latency(L.read_table(spark, root, "request_log"), L.read_table(spark, root, "feed_pages"))
+
+
+def landing_upkeep(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Upkeep job: commit interrupted runs, drop expired ones, list what is left."""
+    from tapline.plans.upkeep import tidy_landing
+
+    pages = L.feed_pages(spark, root)
+    clock = landing_clock(pages)
+    return tidy_landing(
+        spark, pages, L.run_markers(spark, root), L.feed_registry(spark, root),
+        _date(as_of, clock), clock, _warehouse(spark, warehouse, "upkeep"))
+
+
+def fetch_requested_days(spark: SparkSession, root: str, warehouse: str | None = None, max_pages: int = 10_000) -> DataFrame:
+    """Fetch job: work through the fetch requests, answered from the fetch log.
+
+    The table ``outcomes`` beside the landed pages also says why fetches failed.
+    """
+    from tapline.plans.fetch import fetch_requested, recorded_source
+
+    base = _warehouse(spark, warehouse, "fetch")
+    fetch_requested(
+        spark, L.fetch_requests(spark, root), L.feed_registry(spark, root), recorded_source(L.feed_pages(spark, root)),
+        f"{base}/pages", f"{base}/manifest", max_pages).write.mode("errorifexists").parquet(f"{base}/outcomes")
+    return spark.read.parquet(f"{base}/outcomes").drop("reason")
+
+
+def _combined_feeds(spark: SparkSession, root: str, as_of) -> tuple[DataFrame, DataFrame]:
+    """Kept and lost rows of all feeds' latest batches, partner feeds included."""
+    both = [L.read_table(spark, root, own).unionByName(L.read_table(spark, root, partner))
+            for own, partner in (("feed_pages", "partner_pages"), ("run_markers", "partner_markers"))]
+    pages, markers = both
+    runs = R.latest_valid_snapshot(markers, check=False)
+    batch = cut_lineage(build_batch(scan_runs(pages, runs, require_runs=True), _ts(as_of, landing_clock(pages)), leading=["feed"]))
+    unfit = Q.duplicate_keys(batch.select("feed", "id"), by=["feed"]).select("feed").distinct()
+    return M.resolve_feed_conflicts(batch.join(unfit, "feed", "left_anti"), runs)
+
+
+def feed_id_conflicts_resolution(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """One merge source from all feeds: a venue listed by several has its newest row."""
+    return _combined_feeds(spark, root, as_of)[0]
+
+
+def feed_id_conflicts_lost(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The rows that another feed's newer row replaced in the combined merge source."""
+    return _combined_feeds(spark, root, as_of)[1]
+
+
+def link_duplicate_venues(spark: SparkSession, root: str) -> DataFrame:
+    """One id for each real venue, where feeds registered it under several."""
+    from tapline.operators.venues import link_venues
+
+    return link_venues(feed_id_conflicts_resolution(spark, root).where(F.col("id").isNotNull()))

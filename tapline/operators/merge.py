@@ -19,7 +19,7 @@ up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.schemas import DIMENSION_COLUMNS
@@ -150,3 +150,23 @@ def upsert(target: DataFrame, source: DataFrame, strict: bool = False, **kwargs)
 def rejected_sources(source: DataFrame) -> DataFrame:
     """Source rows the strict merge rejects: those without an id."""
     return source.where(F.col("id").isNull())
+
+
+def resolve_feed_conflicts(candidates: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row for each id among the batches of several feeds: ``(kept, lost)``.
+
+    ``candidates`` has ``feed`` and the dimension's columns, each id once per
+    feed; ``runs`` names each feed's run. The row of the newest run stays, on a
+    tie that of the smallest feed name. It is taken whole: its NULLs are not
+    filled from other feeds. Rows without an id all stay. ``n_feeds`` counts the
+    feeds that list the id.
+    """
+    columns = candidates.columns
+    rows = candidates.join(runs.select("feed", F.col("run_id").alias("_run")), "feed")
+    same = Window.partitionBy("id")  # at most one row for each feed
+    ranked = rows.where(F.col("id").isNotNull()).select(
+        *columns, F.count("*").over(same).alias("n_feeds"),
+        F.row_number().over(same.orderBy(F.desc("_run"), "feed")).alias("_place"))
+    without_id = rows.where(F.col("id").isNull()).select(*columns, F.lit(1).cast("long").alias("n_feeds"))
+    kept = ranked.where("_place = 1").drop("_place").unionByName(without_id)
+    return kept, ranked.where("_place > 1").drop("_place")

@@ -281,3 +281,25 @@ def run_durations(pages: DataFrame, commits: DataFrame) -> DataFrame:
         seconds("last_landed_at", "first_fetched_at").alias("fetch_seconds"),
         seconds("committed_at", "first_fetched_at").alias("commit_seconds"),
     )
+
+
+def request_latency(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per feed and day: how long page requests took and how many got no answer.
+
+    Requests and responses meet in one aggregation keyed by the attempt, where
+    repeated rows count once. A percentile is a latency that occurred.
+    """
+    asked = requests.select(*ATTEMPT_KEY, "requested_at", F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(1).alias("side"))
+    answered = pages.select(*ATTEMPT_KEY, F.lit(None).cast("timestamp").alias("requested_at"), "fetched_at", F.lit(2).alias("side"))
+    attempts = asked.unionByName(answered).groupBy(*ATTEMPT_KEY).agg(
+        F.min("requested_at").alias("requested_at"), F.min("fetched_at").alias("fetched_at"), F.bit_or(F.col("side")).alias("sides"))
+    seconds = (F.unix_micros("fetched_at") - F.unix_micros("requested_at")) / 1_000_000
+    return attempts.withColumn("seconds", seconds).groupBy("feed", "ingestion_date").agg(
+        F.count_if(F.col("sides") != 2).alias("n_requests"),
+        F.count_if(F.col("sides") != 1).alias("n_responses"),
+        F.count_if(F.col("sides") == 1).alias("n_lost"),
+        F.count_if(F.col("sides") == 2).alias("n_unlogged"),
+        F.expr("percentile_disc(0.5) within group (order by seconds)").alias("median_seconds"),
+        F.expr("percentile_disc(0.99) within group (order by seconds)").alias("p99_seconds"),
+        F.max("seconds").alias("max_seconds"),
+    )

@@ -18,7 +18,7 @@ from tapline.functions.payload import element_record, with_payload
 from tapline.operators.pages import attempt_profile, page_responses
 from tapline.operators.runs import NoCommittedRun
 from tapline.schemas import ATTEMPT_KEY, PAGE_KEY, RUN_KEY, SOURCE_FIELDS
-from tapline.session import BROADCAST_ROW_LIMIT, join_small
+from tapline.session import BROADCAST_ROW_LIMIT, cut_lineage, join_small
 
 SCAN_COLUMNS = PAGE_KEY + ["pos"] + SOURCE_FIELDS
 
@@ -91,12 +91,14 @@ class NoRunsToRead(NoCommittedRun):
 
 
 def _runs_and_pages(pages: DataFrame, runs: DataFrame, require_runs: bool) -> tuple[DataFrame, int]:
-    keys = runs.select(*RUN_KEY).distinct()
-    n_runs = keys.count()
+    keys = cut_lineage(runs.select(*RUN_KEY).distinct())
+    # Days are few, whatever the data: one for each date in the landing zone.
+    days = {r[0]: r[1] for r in keys.groupBy("ingestion_date").count().collect()}
+    n_runs = sum(days.values())
     if require_runs and n_runs == 0:
         raise NoRunsToRead("no committed run exists to read")
     small = n_runs <= BROADCAST_ROW_LIMIT
-    run_pages = pages.join(F.broadcast(keys) if small else keys, RUN_KEY, "left_semi")
+    run_pages = pages.where(F.col("ingestion_date").isin(list(days))).join(F.broadcast(keys) if small else keys, RUN_KEY, "left_semi")
     return run_pages, n_runs
 
 
