@@ -3,7 +3,9 @@
 Rows of each source are shuffled by a seeded hash and ranked; a row's rank as a
 fraction of its source's size says where in the whole order it stands. Sorting
 by that fraction interleaves the sources in proportion, so that any stretch of
-the order, and therefore every shard, matches the mixture.
+the order, and therefore every shard, matches the mixture. Each source starts at
+a step of its own below its first rank, so that the rows of many small sources
+spread over all shards instead of meeting in the middle.
 
 Ranks come from counts: rows fall into a fixed number of hash buckets, running
 totals of the buckets' counts give each bucket's first rank, and only rows of
@@ -50,7 +52,8 @@ def mixed_shards(rows: DataFrame, shards: int, source: str = "source", id_col: s
     })
     spread = F.shiftrightunsigned("_shuffle", 11) / F.lit(float(2**53))
     taken = _ranked(taken, ["_source"], F.floor(spread * buckets), [F.col("_shuffle"), F.col(id_col)])
-    taken = taken.withColumn("_place", (F.col("rank") + 0.5) / F.col("total")).drop("rank", "total").withColumn("_all", F.lit(0))
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_source")), 11) / F.lit(float(2**53))
+    taken = taken.withColumn("_place", (F.col("rank") + start) / F.col("total")).drop("rank", "total").withColumn("_all", F.lit(0))
     taken = _ranked(taken, ["_all"], F.floor(F.col("_place") * buckets), [F.col("_place"), F.col("_source"), F.col("_shuffle"), F.col(id_col)])
     shard = F.expr(f"(rank * {shards}) div total")
     return (

@@ -133,6 +133,13 @@ def test_shards_have_equal_counts_and_mixtures(docs, empty):
     assert sharding.mixed_shards(empty.select("doc_id", "source"), 4).count() == 0
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    """Half of the rows come from one source, each of the others has one of its own."""
+    rows = spark.range(4000).selectExpr("id as doc_id", "if(id % 2 = 0, 'big', string(id)) as source")
+    big = sharding.mixed_shards(rows, 8).groupBy("shard").agg(F.count("*"), F.count_if(F.col("source") == "big")).collect()
+    assert len(big) == 8 and all(n == 500 and 200 <= own <= 300 for _, n, own in big)
+
+
 def test_token_counts_match_the_library(docs, empty):
     from tokenizers import Tokenizer
 
