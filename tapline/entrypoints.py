@@ -452,10 +452,16 @@ def _merge_inputs(spark: SparkSession, root: str, as_of=None):
     return L.venue_dim(spark, root), source
 
 
-def upsert_changed(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """The dimension after merging the curate batch by id."""
+def upsert_changed(spark: SparkSession, root: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Merge the curate batch into the dimension by id, write the result as a new
+    version unless nothing changed, and read it back."""
+    from tapline.plans import silver
+
+    store = silver.dimension_store(
+        spark, _warehouse(spark, warehouse, "merge") + "/venue_dim", _catalog_name(root, "tapline_silver.merged_venues"))
     target, source = _merge_inputs(spark, root, as_of)
-    return M.upsert(target, source)
+    silver.merge_into(store, store.read() if store.versions() else target, cut_lineage(source))
+    return store.read()
 
 
 def upsert_actions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -512,7 +518,8 @@ def curate_silver(spark: SparkSession, root: str, as_of=None, warehouse: str | N
     from tapline.plans import silver
 
     pages = L.feed_pages(spark, root)
-    store = silver.dimension_store(spark, _warehouse(spark, warehouse, "silver") + "/venue_dim")
+    store = silver.dimension_store(
+        spark, _warehouse(spark, warehouse, "silver") + "/venue_dim", _catalog_name(root, "tapline_silver.curated_venues"))
     target = store.read() if store.versions() else L.venue_dim(spark, root)
     result = silver.curate(
         spark,
@@ -530,7 +537,8 @@ def publish_gold(spark: SparkSession, root: str, as_of=None, warehouse: str | No
     from tapline.plans import gold
 
     dim = L.venue_dim(spark, root)
-    store = gold.aggregate_store(spark, _warehouse(spark, warehouse, "gold") + "/venue_counts")
+    store = gold.aggregate_store(
+        spark, _warehouse(spark, warehouse, "gold") + "/venue_counts", _catalog_name(root, "tapline_gold.published_counts"))
     return gold.publish(dim, _ts(as_of, dimension_clock(dim)), store=store).rows
 
 
@@ -547,11 +555,27 @@ def medallion_refresh(spark: SparkSession, root: str, as_of=None, warehouse: str
     return result.gold
 
 
-def replay_history(spark: SparkSession, root: str) -> DataFrame:
-    """The dimension after curating every day's selected runs in date order."""
+def replay_history(spark: SparkSession, root: str, warehouse: str | None = None, days_at_once: int = 8) -> DataFrame:
+    """The dimension after curating every day's selected runs in date order. A
+    stopped replay goes on in the same ``warehouse``; it has lost the work of
+    ``days_at_once`` days at most."""
     from tapline.plans.silver import replay
 
-    return replay(spark, L.feed_pages(spark, root), L.run_markers(spark, root), L.venue_dim(spark, root))
+    folder = _warehouse(spark, warehouse, "replay") + "/days"
+    return replay(spark, L.feed_pages(spark, root), L.run_markers(spark, root), L.venue_dim(spark, root), folder, days_at_once)
+
+
+def rebuild_tables(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the dimension and the aggregate from all landed runs; reports by day
+    what was loaded and published. Both are readable by name afterwards."""
+    from tapline.plans import gold, silver
+    from tapline.plans.rebuild import rebuild
+
+    base = _warehouse(spark, warehouse, "rebuild")
+    return rebuild(
+        spark, L.feed_pages(spark, root), L.run_markers(spark, root),
+        silver.dimension_store(spark, f"{base}/venue_dim", _catalog_name(root, "tapline_silver.current_venues")),
+        gold.aggregate_store(spark, f"{base}/venue_counts", _catalog_name(root, "tapline_gold.current_counts")), f"{base}/days")
 
 
 def compact_table(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -801,3 +825,10 @@ def link_duplicate_venues(spark: SparkSession, root: str) -> DataFrame:
     from tapline.operators.venues import link_venues
 
     return link_venues(feed_id_conflicts_resolution(spark, root).where(F.col("id").isNotNull()))
+
+
+def nearest_venue(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest other venue of every located venue, to plan visits and deliveries."""
+    from tapline.operators.venues import nearest_venues
+
+    return nearest_venues(L.venue_dim(spark, root))

@@ -1,11 +1,14 @@
-"""Venues that are registered under several ids."""
+"""Venues that are registered under several ids, and venues near each other."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.operators.components import components
+from tapline.session import cut_lineage
 
 
 def name_key(name: Column) -> Column:
@@ -33,3 +36,71 @@ def link_venues(venues: DataFrame) -> DataFrame:
     links = _links(places, ["latitude", "longitude"]).unionByName(_links(names, ["postal_code", "key"]))
     named = venues.select("id").join(components(links), "id", "left").select("id", F.coalesce("component", "id").alias("venue_id"))
     return named.join(named.groupBy("venue_id").agg(F.count("*").alias("n_ids")), "venue_id").select("id", "venue_id", "n_ids")
+
+
+EARTH_KM = 6371.0
+#: Distances that differ by less than a millimetre are equal.
+SAME_KM = 1e-6
+#: Edges of the cells searched one after the other; each is eight times the one before.
+CELL_KM = [0.01 * 8**n for n in range(6)]
+
+
+def _located(places: DataFrame) -> DataFrame:
+    """Add each place's position in space, in kilometres from the centre of the earth."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    return places.withColumns({
+        "x": F.cos(lat) * F.cos(lon) * EARTH_KM, "y": F.cos(lat) * F.sin(lon) * EARTH_KM, "z": F.sin(lat) * EARTH_KM})
+
+
+def _arc_km() -> Column:
+    """The way over ground between the places ``p`` and ``q``; exact for close and for opposite ones."""
+    def length(sign: int) -> Column:
+        return F.sqrt(sum(((F.col(f"p.{c}") + sign * F.col(f"q.{c}")) ** 2 for c in "xyz"), F.lit(0.0)))
+
+    return 2 * EARTH_KM * F.atan2(length(-1), length(1))
+
+
+def _closest(pairs: DataFrame, within: float) -> DataFrame:
+    """For each place ``p`` the smallest id among the closest places ``q`` of other ids, if they are near enough."""
+    other = F.when(F.col("q.first") != F.col("p.first"), F.col("q.first")).otherwise(F.col("q.second"))
+    pairs = pairs.select("p.latitude", "p.longitude", other.alias("other"), _arc_km().alias("km")).where("other is not null")
+    least = pairs.groupBy("latitude", "longitude").agg(F.min("km").alias("least")).where(F.col("least") + SAME_KM <= within)
+    ties = pairs.join(least, ["latitude", "longitude"]).where(F.col("km") < F.col("least") + SAME_KM)
+    return ties.groupBy("latitude", "longitude").agg(F.min("other").alias("nearest_id"), F.min("least").alias("distance_km"))
+
+
+def nearest_venues(venues: DataFrame) -> DataFrame:
+    """Per located venue (``id``, ``latitude``, ``longitude``): the nearest venue with
+    another id and its great-circle distance, both NULL where there is none.
+
+    Ids that share a place are settled by the place's two smallest ids. Every other
+    place looks into the cells around its own, and again with larger cells where
+    these are empty. Places that look into large cells are thus far from each
+    other, and few: over the whole earth fewer than 7,000 can have no neighbour within
+    the largest cell's edge. Those are compared with all places.
+    """
+    points = venues.where("id is not null and latitude between -90 and 90 and longitude between -180 and 180").select(
+        "id", "latitude", "longitude").distinct()
+    at = ["latitude", "longitude"]
+    first = points.groupBy(*at).agg(F.min("id").alias("first"))
+    second = points.join(first, at).where("id <> first").groupBy(*at).agg(F.min("id").alias("second"))
+    places = cut_lineage(_located(first.join(second, at, "left")))
+    shared = places.where("second is not null")
+    alone, found = places.where("second is null"), []
+    for edge in CELL_KM:
+        cell = [F.floor(F.col(c) / edge) for c in "xyz"]
+        around = [F.explode(F.array(*[F.lit(n) for n in (-1, 0, 1)])) for _ in "xyz"]
+        seekers = alone.select(F.struct("*").alias("p"), *[c.alias(n) for c, n in zip(cell, "abc")])
+        for name, step in zip("abc", around):
+            seekers = seekers.withColumn("step", step).withColumn(name, F.col(name) + F.col("step")).drop("step")
+        held = places.select(F.struct("*").alias("q"), *[c.alias(n) for c, n in zip(cell, "abc")])
+        found.append(cut_lineage(_closest(seekers.join(held, ["a", "b", "c"]), edge)))
+        alone = cut_lineage(alone.join(found[-1], at, "left_anti"))
+    everywhere = places.select(F.struct("*").alias("q")).join(F.broadcast(alone.select(F.struct("*").alias("p"))))
+    found.append(_closest(everywhere, float("inf")))
+    nearest = reduce(DataFrame.unionByName, found)
+    lonely = points.join(shared.select(*at), at, "left_anti").join(nearest, at, "left").select(
+        "id", *at, "nearest_id", F.when(F.col("distance_km") < SAME_KM, 0.0).otherwise(F.col("distance_km")).alias("distance_km"))
+    together = points.join(shared.select(*at, "first", "second"), at).select(
+        "id", *at, F.when(F.col("id") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("nearest_id"), F.lit(0.0).alias("distance_km"))
+    return lonely.unionByName(together)

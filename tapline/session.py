@@ -24,6 +24,9 @@ def build_session(app_name: str = "tapline", master: str | None = None, **conf:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Spark removes a checkpoint once nothing refers to it any more, also
+        # after a failed gate.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Pages may repeat a key inside one object; the last value wins.
         "spark.sql.variant.allowDuplicateKeys": "true",
         # Stream state (one key per fetch attempt for de-duplication) lives in

@@ -7,13 +7,18 @@ greatest complete version, so they see either the old rows or the new ones,
 never a mix, and a failed write leaves the previous version readable. Old
 versions are kept; removing them is left to the storage's own retention.
 
-Catalog helpers create databases and tables with comments and properties,
-replace a table's rows in place, and point a view at the current version.
+A versioned table may carry a name: a catalog view, with a comment and
+properties, that each write points at the new version.
+
+Catalog helpers create databases and tables with comments and properties and
+replace a table's rows in place.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +27,19 @@ from pyspark.sql import types as T
 VERSION_DIR = re.compile(r"^v=(\d+)$")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.getFileStatus(p).isDirectory())
 
 
@@ -48,8 +53,12 @@ class VersionedTable:
         columns: list[str] | None = None,
         partition_by: list[str] | None = None,
         partition_copies: dict[str, str] | None = None,
+        name: str | None = None,
+        comment: str = "",
+        properties: dict[str, str] | None = None,
     ):
-        """``partition_copies`` maps partition folder columns to the data
+        """``name`` is the catalog view that follows the current version.
+        ``partition_copies`` maps partition folder columns to the data
         columns they copy; the copies are added on write and dropped on read,
         so values such as an empty string, which a partition folder cannot
         keep, read back exactly from the data files."""
@@ -58,10 +67,11 @@ class VersionedTable:
         self.columns = columns
         self.partition_copies = partition_copies or {}
         self.partition_by = list(self.partition_copies) or (partition_by or [])
+        self.name, self.comment, self.properties = name, comment, properties or {}
 
     def versions(self) -> list[int]:
         """Complete versions, oldest first."""
-        fs, p = _fs(self.spark, self.root)
+        fs, p = file_system(self.spark, self.root)
         if not fs.exists(p):
             return []
         found = []
@@ -84,37 +94,37 @@ class VersionedTable:
         df = self.spark.read.parquet(path)
         return df.select(*self.columns) if self.columns else df
 
-    def write(self, df: DataFrame, files_per_partition: int | None = None, version: int | None = None) -> str:
+    def write(self, df: DataFrame, version: int | None = None) -> str:
         """Write ``df`` as the next version and return its path.
 
         With partition columns, rows are first clustered on them with a
         ``rebalance`` hint: adaptive execution then splits a partition value
         holding a large share of the rows over several tasks and files
-        instead of sending it all to one task. ``files_per_partition`` fixes
-        the number of write tasks instead. ``version`` names the version
+        instead of sending it all to one task. ``version`` names the version
         explicitly (a writer that must be idempotent per step uses it).
         """
-        if version is None:
-            v = self.versions()
-            version = v[-1] + 1 if v else 1
-        path = f"{self.root}/v={version:08d}"
         out = df.select(*self.columns) if self.columns else df
         if self.partition_copies:
             out = out.select("*", *[F.col(src).alias(dst) for dst, src in self.partition_copies.items()])
         if self.partition_by:
-            if files_per_partition is None:
-                out = out.hint("rebalance", *self.partition_by)
-            else:
-                out = out.repartition(files_per_partition, *self.partition_by)
-            out.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(path)
-        else:
-            out.write.mode("errorifexists").parquet(path)
+            out = out.hint("rebalance", *self.partition_by)
+        return self.save(out, version)
+
+    def save(self, rows: DataFrame, version: int | None = None) -> str:
+        """Write ``rows``, partition columns included and distributed as they are, and switch readers to them."""
+        if version is None:
+            version = max(self.versions(), default=0) + 1
+        path = f"{self.root}/v={version:08d}"
+        rows.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(path)
+        if self.name:
+            create_database(self.spark, self.name, self.root)
+            point_view(self.spark, self.name, path, self.columns, self.comment, self.properties)
         return path
 
 
 def count_files(spark: SparkSession, path: str) -> int:
     """Number of data files under ``path`` (marker files excluded)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     it = fs.listFiles(p, True)
     n = 0
     while it.hasNext():
@@ -125,29 +135,33 @@ def count_files(spark: SparkSession, path: str) -> int:
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return int(fs.getContentSummary(p).getLength())
 
 
 def compact(table: VersionedTable, target_file_bytes: int = 128 * 1024 * 1024) -> str | None:
     """Rewrite the current version into fewer, larger files; rows unchanged.
 
-    The new version has at most as many files as the old one: one file per
-    ``target_file_bytes`` of data (at least one), clustered on the partition
-    columns when there are any.
+    Every partition value gets one file per ``target_file_bytes`` of its data, and
+    never more files than it had. One with many files is thus split over several
+    tasks.
     """
     path = table.current_path()
     if path is None:
         return None
-    before = count_files(table.spark, path)
-    wanted = max(1, min(before, -(-total_bytes(table.spark, path) // target_file_bytes)))
-    df = table.read()
-    if table.partition_by:
-        return table.write(df, files_per_partition=wanted)
-    v = table.versions()
-    new_path = f"{table.root}/v={v[-1] + 1:08d}"
-    df.coalesce(wanted).write.mode("errorifexists").parquet(new_path)
-    return new_path
+    size = -(-total_bytes(table.spark, path) // target_file_bytes)
+    if not table.partition_by:
+        return table.save(table.read().coalesce(max(1, min(count_files(table.spark, path), size))))
+    keys = table.partition_by
+    rows = table.spark.read.parquet(path)
+    rows = rows.withColumns({k: F.col(k).cast("string") for k in keys})  # folder names carry no types
+    files = rows.select(*keys, "_metadata.file_path", "_metadata.file_size").distinct()
+    shares = files.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.least(F.count("*"), F.ceil(F.sum("file_size") / target_file_bytes)).alias("_files"))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    dealt = rows.join(shares, same).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
+    tasks = max(size, table.spark.sparkContext.defaultParallelism)
+    return table.save(dealt.repartition(tasks, *keys, "_file").select(*rows.columns))
 
 
 def ddl_columns(schema: T.StructType, comments: dict[str, str] | None = None) -> str:
@@ -159,6 +173,21 @@ def ddl_columns(schema: T.StructType, comments: dict[str, str] | None = None) ->
     return ", ".join(parts)
 
 
+def ddl_properties(properties: dict[str, str]) -> str:
+    return "TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
+
+
+def create_database(spark: SparkSession, name: str, location: str) -> None:
+    """Create the database of a table or view ``name`` if it does not exist.
+
+    It is placed beside ``location``, so nothing is created in the session's
+    working directory.
+    """
+    if "." in name:
+        parent, db = location.rstrip("/").rsplit("/", 1)[0], name.split(".")[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{parent}/{db}.db'")
+
+
 def bootstrap_table(
     spark: SparkSession,
     name: str,
@@ -169,15 +198,8 @@ def bootstrap_table(
     properties: dict[str, str] | None = None,
     column_comments: dict[str, str] | None = None,
 ) -> None:
-    """Create the database and the Parquet table if they do not exist.
-
-    The database is placed beside the table's location, so nothing is
-    created in the session's working directory.
-    """
-    if "." in name:
-        parent = location.rstrip("/").rsplit("/", 1)[0]
-        db = name.split(".")[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{parent}/{db}.db'")
+    """Create the database and the Parquet table if they do not exist."""
+    create_database(spark, name, location)
     parts = [f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns(schema, column_comments)}) USING parquet"]
     if partition_by:
         parts.append(f"PARTITIONED BY ({', '.join(partition_by)})")
@@ -185,14 +207,17 @@ def bootstrap_table(
     if comment:
         parts.append(f"COMMENT '{comment}'")
     if properties:
-        props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-        parts.append(f"TBLPROPERTIES ({props})")
+        parts.append(ddl_properties(properties))
     spark.sql(" ".join(parts))
 
 
-def point_view(spark: SparkSession, view: str, path: str) -> None:
+def point_view(
+    spark: SparkSession, view: str, path: str, columns: list[str] | None = None, comment: str = "", properties: dict[str, str] | None = None
+) -> None:
     """Make ``view`` read the table version at ``path`` (one catalog update)."""
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    listed = ", ".join(f"`{c}`" for c in columns) if columns else "*"
+    described = f"COMMENT '{comment}' {ddl_properties(properties) if properties else ''}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} {described} AS SELECT {listed} FROM parquet.`{path}`")
 
 
 def replace_rows(spark: SparkSession, table: str, df: DataFrame) -> None:

@@ -61,7 +61,7 @@ def test_curate_rerun_only_adds_null_ids_again(spark, sf0001, scratch):
 def test_compaction_keeps_every_row(spark, sf001, scratch):
     store = silver.dimension_store(spark, f"{scratch}/dim")
     source = L.venue_dim(spark, sf001)
-    store.write(source, files_per_partition=6)
+    store.save(source.withColumns({"country_part": F.col("country"), "state_part": F.col("state")}).repartition(6))
     before = count_files(spark, store.current_path())
     out = E.compact_table(spark, sf001, warehouse=scratch.rstrip("/") + "/other")
     assert rows_of(out) == rows_of(source)
@@ -283,3 +283,78 @@ def test_run_commit_rerun_appends_nothing(spark, sf0001, scratch):
     first = E.run_commit(spark, sf0001, warehouse=scratch).count()
     assert E.run_commit(spark, sf0001, warehouse=scratch).count() == first
     assert first == E.bronze_ingest(spark, sf0001, warehouse=scratch + "/b").count()
+
+
+def test_replay_goes_on_after_a_stop(spark, odd, scratch, monkeypatch):
+    """Days stored before the stop are not parsed again."""
+    whole = rows_of(E.replay_history(spark, odd))
+    parsed, gate = [], silver.gated_steps
+
+    def stops(*args, **kwargs):
+        parsed.append(1)
+        if len(parsed) > 2:
+            raise RuntimeError("stopped")
+        return gate(*args, **kwargs)
+
+    monkeypatch.setattr(silver, "gated_steps", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        E.replay_history(spark, odd, warehouse=scratch, days_at_once=8)
+    parsed.clear()
+    monkeypatch.setattr(silver, "gated_steps", lambda *a, **k: parsed.append(1) or gate(*a, **k))
+    assert rows_of(E.replay_history(spark, odd, warehouse=scratch)) == whole
+    days = E.latest_run_per_day(spark, odd).select("ingestion_date").distinct().count()
+    assert len(parsed) == -(-days // 8) - 2
+
+
+def test_rebuild_report_matches_merging_day_by_day(spark, odd, scratch):
+    from tapline.operators import aggregate as A
+    from tapline.operators import merge as M
+    from tapline.operators import quality as Q
+
+    from tapline.plans.rebuild import rebuild
+
+    dimension, aggregate = silver.dimension_store(spark, f"{scratch}/dim"), gold.aggregate_store(spark, f"{scratch}/counts")
+    markers = L.run_markers(spark, odd).where("ingestion_date > date'2024-03-24'")
+    reports = [rebuild(spark, L.feed_pages(spark, odd), markers, dimension, aggregate, f"{scratch}/days").collect() for _ in range(2)]
+    report = sorted(map(tuple, reports[0]))
+    assert report == sorted(map(tuple, reports[1])) and len(report) > 3
+    steps = spark.read.parquet(f"{scratch}/days/*")
+    table, published = spark.createDataFrame([], L.venue_dim(spark, odd).schema), None
+    for day, passed, failed, inserted, updated, rows, locations, good in report:
+        own = steps.where(F.col("step") == F.unix_date(F.lit(day)))
+        merged = M.merge_actions(table, own.drop("feed", "step"), materialize=False).checkpoint()
+        actions = Counter(r.action for r in merged.select("action").collect())
+        table = merged.drop("action")
+        counts = A.count_by_location(A.filter_trusted(table)).checkpoint()
+        gates = [r.passed for r in Q.gold_gate_report(counts).where("severity = 'error'").collect()]
+        assert (passed, inserted, updated, rows, locations, good) == (
+            own.select("feed").distinct().count(), actions["insert"], actions["update"], table.count(), counts.count(), all(gates))
+        published = counts if good else published
+    assert rows_of(dimension.read()) == rows_of(table)
+    stored = aggregate.read()
+    assert (stored is None) == (published is None)
+    if published is not None:
+        assert rows_of(stored.drop("last_update")) == rows_of(published)
+
+
+def test_merge_writes_a_version_only_for_changes(spark, sf0001, scratch):
+    first = E.upsert_changed(spark, sf0001, warehouse=scratch)
+    store = silver.dimension_store(spark, f"{scratch}/venue_dim")
+    assert rows_of(first) == rows_of(store.read())
+    keyed = first.where("id is not null")
+    assert silver.merge_into(store, store.read(), keyed) is None and len(store.versions()) == 1
+
+
+def test_named_table_follows_its_versions(spark, scratch):
+    rows = spark.createDataFrame([("", "x"), ("b", "y")], "state string, id string")
+    from tapline.sources.tables import VersionedTable, compact
+
+    store = VersionedTable(
+        spark, f"{scratch}/t", columns=["state", "id"], partition_copies={"part": "state"}, name="tapline_test.named", comment="a test", properties={"layer": "x"})
+    store.write(rows)
+    assert rows_of(spark.table("tapline_test.named")) == rows_of(rows)
+    store.write(rows.limit(1))
+    compact(store)
+    assert len(store.versions()) == 3 and spark.table("tapline_test.named").count() == 1
+    described = {r[0]: r[1] for r in spark.sql("DESCRIBE TABLE EXTENDED tapline_test.named").collect()}
+    assert described["Comment"] == "a test" and "layer=x" in described["Table Properties"]
