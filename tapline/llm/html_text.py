@@ -1,8 +1,9 @@
 """Visible text of HTML pages, laid out as a browser would show it.
 
 A tree builder adds the tags that authors may leave out: an opening ``li``, ``p``,
-``td`` or the like closes the one before it, and a closing tag closes whatever is
-still open inside. Hidden elements (scripts, styles, the head, and those marked
+``td`` or the like closes the one before it, a cell outside a row gets a row, the
+head ends at the first thing that may not stand in it, and a closing tag closes
+whatever is still open inside. Hidden elements (scripts, styles, the head, and those marked
 hidden) are left out; everything else is kept, navigation included.
 
 Blocks start on lines of their own and paragraphs are set apart by an empty
@@ -38,6 +39,13 @@ CLOSES = {
     "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
 FENCES = frozenset("table td th caption button".split())
+#: What may stand in the head; any other tag and any text ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title script style noscript noframes template".split())
+SECTIONS = frozenset("thead tbody tfoot".split())
+CELLS = frozenset("td th".split())
+TABLE_PARTS = SECTIONS | CELLS | frozenset("caption colgroup col tr".split())
+#: Rows and cells inside these do not belong to the table around them.
+SEALED = frozenset("template noscript iframe svg".split())
 MAX_DEPTH = 256
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -68,18 +76,38 @@ class TreeBuilder(HTMLParser):
             if self.open[depth].tag in fences:
                 return
 
+    def _enter_table(self, tag: str) -> bool:
+        """Close what is open in the innermost table up to where ``tag`` belongs; False outside tables."""
+        depth = next((d for d in range(len(self.open) - 1, 0, -1) if self.open[d].tag == "table" or self.open[d].tag in SEALED), 0)
+        if self.open[depth].tag == "table":
+            for outer in (SECTIONS, {"tr"}) if tag in CELLS else (SECTIONS,) if tag == "tr" else ():
+                if depth + 1 < len(self.open) and self.open[depth + 1].tag in outer:
+                    depth += 1
+            del self.open[depth + 1 :]
+            if tag in CELLS and self.open[depth].tag != "tr":
+                self._add(Node("tr"))
+        return depth > 0
+
+    def _add(self, node: Node) -> None:
+        self.open[-1].children.append(node)
+        if node.tag not in VOID and len(self.open) < MAX_DEPTH:
+            self.open.append(node)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in CLOSES:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            if tag in ("html", "head"):
+                return
+            self.open.pop()
+        if tag == "form" and self.open[-1].tag in SECTIONS | {"table", "tr"}:
+            return  # a form between the parts of a table holds none of them
+        if not (tag in TABLE_PARTS and self._enter_table(tag)) and tag in CLOSES:
             self._close(*CLOSES[tag])
         if tag in BLOCKS:
             self._close({"p"}, FENCES)
         values = dict(attrs)
         hidden = tag in HIDDEN or "hidden" in values or bool(_HIDING.search(values.get("style") or ""))
         start = values.get("start") or ""
-        node = Node(tag, hidden, int(start) if start.isdecimal() and len(start) < 10 else 1)
-        self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
-            self.open.append(node)
+        self._add(Node(tag, hidden, int(start) if start.isdecimal() and len(start) < 10 else 1))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -87,6 +115,8 @@ class TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "p" and all(n.tag != "p" for n in self.open):
             self.open[-1].children.append(Node("p"))
+        elif tag in SEALED:
+            self._close({tag}, set())
         else:
             self._close({tag}, FENCES - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
 
@@ -95,6 +125,8 @@ class TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
@@ -124,21 +156,25 @@ class _Lines:
         self.lines += lines
 
 
-def _rows(table: Node) -> Iterator[Node]:
+def _parts(table: Node) -> Iterator[Node | str]:
+    """What stands in a table, with the contents of its sections in their place."""
     for child in table.children:
-        if isinstance(child, Node) and not child.hidden:
-            if child.tag == "tr":
-                yield child
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                yield from _rows(child)
+        if isinstance(child, Node) and child.tag in SECTIONS:
+            if not child.hidden:
+                yield from _parts(child)
+        else:
+            yield child
 
 
 def _table(node: Node) -> list[str]:
-    """Rows as lines, cells padded to their column's width; what stands outside cells comes first."""
-    rows = list(_rows(node))
-    own = {id(r) for r in rows}
-    loose = Node("div")
-    loose.children = [c for c in node.children if id(c) not in own and not (isinstance(c, Node) and c.tag in ("thead", "tbody", "tfoot"))]
+    """Rows as lines, cells padded to their column's width; what stands outside rows comes first."""
+    rows, loose = [], Node("div")
+    for part in _parts(node):
+        if isinstance(part, Node) and part.tag == "tr":
+            if not part.hidden:
+                rows.append(part)
+        else:
+            loose.children.append(part)
     cells = [[" ".join(filter(None, layout(c))) if isinstance(c, Node) else c.strip() for c in row.children if isinstance(c, str) and c.strip() or isinstance(c, Node) and not c.hidden] for row in rows]
     widths = [max(len(row[n]) for row in cells if n < len(row)) for n in range(max(map(len, cells), default=0))]
     lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in cells]

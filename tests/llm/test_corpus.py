@@ -220,6 +220,25 @@ def test_page_layout(spark):
     assert {r.page_id: r.text for r in html_text.extract_text(rows).collect()} == {1: shown, 2: None, 3: "", 4: "deep"}
 
 
+@pytest.mark.parametrize("page, shown", [
+    ("<title>no</title><p>seen", "seen"),
+    ("<html><head><meta charset=utf-8><title>no</title><div>seen</div>", "seen"),
+    ("<head><title>no</title><style>no</style>\n seen <b>too</b>", "seen too"),
+    ("<head><html><script>no</script><p>seen</p></head>too", "seen\n\ntoo"),
+    ("<table><tbody><td>a<td>b<tr><td>long<td>d</table>", "a     b\nlong  d"),
+    ("<table><td>a<td>b</table>", "a  b"),
+    ("<table><tbody><form><tr><td>a<td>b</form><tr><td>c</table>", "a  b\nc"),
+    ("<table><tr><form><td>a<td>b</form></table>", "a  b"),
+    ("<table><tbody>loose<tr><td>a</tbody><tfoot><div>end</div><tr><td>b</table>", "loose\nend\na\nb"),
+    ("<table><colgroup><col><tr><td>a<td>b</table>", "a  b"),
+    ("<table><caption>top<tr><td>a<td>b</table>", "top\na  b"),
+    ("<table><tr><td>a<template><tr><td>no</template><td>b<tbody hidden><tr><td>no</table>", "a  b"),
+    ("<table><tr><td>a<table><td>x<td>y</table><td>b</table>", "a x  y  b"),
+])
+def test_left_out_tags_lose_no_text(page, shown):
+    assert html_text.render(page) == shown
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     import corpus_pipeline
 
