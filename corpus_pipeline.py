@@ -15,6 +15,10 @@ from tapline.llm import decontaminate, exact_dedup, near_dedup, packing, quality
 from tapline.llm.queries import read_table, vocabulary_path
 from tapline.session import scratch_path
 
+#: Words of the shortest benchmark item that drops a document. One to three words, such as an
+#: answer or a name, are common in texts that never saw the benchmark; ``find_items`` lists them too.
+LEAK_WORDS = 4
+
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -33,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item, not even a slightly edited one."""
-    return decontaminate.drop_documents_with_items(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents that hold no benchmark item of ``LEAK_WORDS`` words or more, not even a slightly edited one."""
+    return decontaminate.drop_documents_with_items(docs, read_table(spark, sf_dir, "benchmark"), min_words=LEAK_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

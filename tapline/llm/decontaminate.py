@@ -15,8 +15,9 @@ its words edited, an item of 10 words is found nine times in ten and one of 15
 words or more practically always.
 
 Words are compared without regard to the case of A-Z or to the kind of white
-space. Items of fewer than ``MIN_WORDS`` words are ordinary phrases and are not
-searched for. Without items or without texts the result is empty.
+space. Items of fewer than ``MIN_WORDS`` words are found unedited only, by a key of
+all their words: with another word they would often be another question. Without
+items or without texts the result is empty.
 """
 
 from __future__ import annotations
@@ -85,12 +86,19 @@ def _padded(words: np.ndarray) -> np.ndarray:
 
 
 class Items:
-    """Benchmark items of one pass, indexed by the keys of their walks."""
+    """Benchmark items of one pass, indexed by the keys of their walks, or of all their words if they are short."""
 
     def __init__(self, ids: list[int], words: Words):
         self.ids = ids
         self.words = [words.key[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
         self.lengths = np.array([len(w) for w in self.words], dtype=np.int64)
+        self.short = {}
+        for width in range(1, MIN_WORDS):
+            own = np.flatnonzero(self.lengths == width)
+            if len(own):
+                key = run_keys(words.key, width)[words.first[own]]
+                order = np.argsort(key, kind="stable")
+                self.short[width] = key[order], own[order]
         self.walks = [_Straight(), *map(_Walk, range(WALKS))]
         keys, item, place = [], [], []
         for n, own in enumerate(self.words):
@@ -124,6 +132,19 @@ class Items:
             begins.append(stood[-1] - self.place[entry])
         return tuple(map(np.concatenate, (items, begins, stood)))
 
+    def unedited(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
+        """Text number, item id, no edits, first and last word of each short item's first place in each text."""
+        for width, (keys, item) in self.short.items():
+            at, key = words.runs(width)
+            low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
+            hit = high > low
+            at, low, high = at[hit], low[hit], high[hit]
+            text = np.searchsorted(words.first, at, "right") - 1
+            _, new = np.unique(text * len(keys) + low, return_index=True)
+            for owner, place, a, b in zip(*(x[new].tolist() for x in (text, at - words.first[text], low, high))):
+                for n in item[a:b].tolist():
+                    yield owner, self.ids[n], 0, place, place + width
+
 
 def closest(item: np.ndarray, window: np.ndarray) -> tuple[int, int, int]:
     """Fewest word edits between ``item`` and any stretch of ``window``, and that stretch."""
@@ -159,25 +180,28 @@ def _search(texts: pa.Array, items: Items, edits: float) -> list[tuple[int, int,
         found = (cost, low - own + first, low - own + last)
         if cost <= edits * size and found < best.get((text, n), (size + 1,)):
             best[text, n] = found
-    return [(text, items.ids[n], *found) for (text, n), found in sorted(best.items())]
+    return [*((text, items.ids[n], *found) for (text, n), found in sorted(best.items())), *items.unedited(words)]
 
 
-def _passes(benchmark: DataFrame, per_pass: int) -> Iterator[Items]:
-    """All items, in parts of about ``per_pass``, so that what each task holds is bounded."""
+def _passes(benchmark: DataFrame, per_pass: int, min_words: int = 1) -> Iterator[Items]:
+    """All items of ``min_words`` words or more, in parts of about ``per_pass``, so that what each task holds is bounded."""
     passes = max(1, -(-benchmark.count() // per_pass))
     for n in range(passes):
         own = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).select("item_id", "text").filter("item_id is not null").toArrow()
-        yield Items(own["item_id"].to_pylist(), split_words(pa.array(own["text"].to_pylist(), pa.large_string()), lower=True))
+        texts = pa.array(own["text"].to_pylist(), pa.large_string())
+        enough = pa.array(split_words(texts).counts() >= min_words)
+        yield Items(own["item_id"].filter(enough).to_pylist(), split_words(texts.filter(enough), lower=True))
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, id_col: str = "doc_id", text: str = "text", per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """One row for each document and benchmark item that it contains.
 
     ``edits`` is the largest share of an item's words that may be inserted, left
-    out or replaced. Gives the document's id, ``item_id``, ``edits``, and the
-    words ``start_word`` to ``end_word`` (exclusive) of the closest stretch.
-    ``benchmark`` has ``item_id`` (integer) and ``text``; the corpus is read once
-    for every ``per_pass`` items.
+    out or replaced, if it has ``MIN_WORDS`` words or more; shorter ones are found
+    unedited. Gives the document's id, ``item_id``, ``edits``, and the words
+    ``start_word`` to ``end_word`` (exclusive) of the closest stretch. ``benchmark`` has
+    ``item_id`` (integer) and ``text``; the corpus is read once for every
+    ``per_pass`` items.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     names = ["item_id", "edits", "start_word", "end_word"]
@@ -192,8 +216,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, id_col
     return reduce(DataFrame.unionByName, parts).withColumnRenamed("id", id_col)
 
 
-def drop_documents_with_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, text: str = "text", per_pass: int = ITEMS_PER_PASS) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item, with all their columns."""
+def drop_documents_with_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, text: str = "text", per_pass: int = ITEMS_PER_PASS, min_words: int = 1) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item of ``min_words`` words or more, with all their columns."""
     column, schema = docs.columns.index(text), docs.schema
 
     def clean(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
@@ -202,6 +226,6 @@ def drop_documents_with_items(docs: DataFrame, benchmark: DataFrame, edits: floa
             keep[[row for row, *_ in _search(batch.column(column), items, edits)]] = False
             yield batch.filter(pa.array(keep))
 
-    for items in _passes(benchmark, per_pass):
+    for items in _passes(benchmark, per_pass, min_words):
         docs = docs.mapInArrow(lambda b, items=items: clean(b, items), schema)
     return docs

@@ -198,6 +198,22 @@ def test_benchmark_items_are_found_with_edits(spark, empty):
     assert decontaminate.find_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark, scratch):
+    import corpus_pipeline
+
+    texts = {1: "So What is\nthe capital of France? Paris", 2: "what is the capital", 3: "of France? Paris Paris", 4: "Parisian", 5: None}
+    items = {10: "What is the capital of France?", 11: "paris", 12: "Paris", 13: " ", 14: None, 15: "is the capital of", 16: "a b c d e f g"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    expected = {(1, 10, 0, 1, 7), (1, 11, 0, 7, 8), (1, 12, 0, 7, 8), (1, 15, 0, 2, 6), (3, 11, 0, 2, 3), (3, 12, 0, 2, 3)}
+    for per_pass in (2, 100):
+        found = [tuple(r) for r in decontaminate.find_items(docs, benchmark, per_pass=per_pass).collect()]
+        assert set(found) == expected and len(found) == len(expected)
+    assert {r.doc_id for r in decontaminate.drop_documents_with_items(docs, benchmark).collect()} == {2, 4, 5}
+    benchmark.write.parquet(f"{scratch}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.drop_leaks(spark, docs, scratch).collect()} == {2, 3, 4, 5}
+
+
 def test_quality_on_held_out_documents(spark, sf001, empty):
     documents, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     train = labels.filter("doc_id % 3 > 0")
