@@ -13,6 +13,7 @@ Kinds, in the order in which spans are listed:
 * ``phone``: a plus sign and 9 to 15 digits with usual punctuation
 * ``url``: a scheme and what follows up to white space, quotes or brackets
 * ``account``: an identifier or secret of eight characters or more, with a digit, after a word that announces one
+  and perhaps "number", "no." or the like; an IBAN may be printed in groups if its length and check digits are right
 
 Matches of a kind do not overlap and the leftmost wins; one that fails its check
 is dropped with all its characters. NULL counts as empty.
@@ -21,6 +22,7 @@ is dropped with all its characters. NULL counts as empty.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from string import ascii_letters, digits
@@ -33,11 +35,21 @@ from pyspark.sql import functions as F
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "url", "account")
 CUES = ("iban", "account", "passport", "ssn", "token", "password", "secret", "api_key", "apikey")
+ALNUM = frozenset(ascii_letters + digits)
 LABEL = frozenset(ascii_letters + digits + "-")
 LOCAL = frozenset(ascii_letters + digits + "._%+-")
 PHONE = frozenset(digits + " ().-")
 SCHEME = frozenset(ascii_letters + digits + "+.-")
 IDENTIFIER = frozenset(ascii_letters + digits + "_-")
+#: What may stand between an announcing word and the identifier.
+LEAD = re.compile(
+    r"""(?:[ \t:=\"'#]{1,8}|[_-](?=n))(?:(?:(?:no|nr|num)\.[ \t:=\"'#]{0,8}|(?:no|nr|num|number|is)[ \t:=\"'#]{1,8})){0,3}""", re.I)
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: int(length) for length, countries in (row.split(":") for row in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV",
+    "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG",
+    "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV",
+    "29:BR EG PS QA UA", "30:JO KW MU", "31:MT SC", "32:LC", "33:RU", "30:YE")) for country in countries.split()}
 URL_END = frozenset(" \t\n\v\f\r\"'<>`{}|\\^")
 Spans = list[tuple[int, int]]
 
@@ -82,12 +94,30 @@ def _phone(text: str, at: int) -> tuple[int, int] | None:
     return (at, end) if end > at + 3 and 9 <= sum(c in digits for c in text[at:end]) <= 15 else None
 
 
+def _iban(text: str, start: int) -> int | None:
+    """The end of the IBAN that begins at ``start``, with single spaces between groups."""
+    left, end = IBAN_LENGTHS.get(text[start : start + 2].upper(), 0), start
+    number = ""
+    while len(number) < left and end < len(text):
+        if text[end] in ALNUM:
+            number += text[end]
+        elif text[end] != " " or text[end - 1] == " ":
+            return None
+        end += 1
+    if not left or len(number) < left or end < len(text) and text[end] in IDENTIFIER or not number[2:4].isdecimal():
+        return None
+    return end if int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1 else None
+
+
 def _account(text: str, at: int) -> tuple[int, int] | None:
-    start = at
-    while start < len(text) and start < at + 8 and text[start] in " \t:=\"'#":
-        start += 1
+    lead = LEAD.match(text, at)
+    if not lead:
+        return None
+    start = lead.end()
+    if end := _iban(text, start):
+        return start, end
     end = _while(text, start, IDENTIFIER)
-    return (start, end) if start > at and end - start >= 8 and any(c in digits for c in text[start:end]) else None
+    return (start, end) if end - start >= 8 and any(c in digits for c in text[start:end]) else None
 
 
 def _chains(text: str, runs: Spans, joints: str) -> Iterator[Spans]:

@@ -177,6 +177,28 @@ def test_personal_data_matches_patterns(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, account", [
+    ("IBAN DE89 3704 0044 0532 0130 00 and more", "DE89 3704 0044 0532 0130 00"),
+    ("Iban: ES91 2100 0418 4502 0005 1332 with a note", "ES91 2100 0418 4502 0005 1332"),
+    ("account no. GB29 NWBK 6016 1331 9268 19.", "GB29 NWBK 6016 1331 9268 19"),
+    ("iban DE89370400440532013000", "DE89370400440532013000"),
+    ("IBAN DE88 3704 0044 0532 0130 00", None),
+    ("IBAN DE89 3704  0044 0532 0130 00", None),
+    ("IBAN DE89 3704", None),
+    ("my account number 12345678", "12345678"),
+    ("Account Number: 12345678", "12345678"),
+    ("account_number=12345678", "12345678"),
+    ("passport no. 12345678", "12345678"),
+    ("PASSPORT NO.12345678", "12345678"),
+    ("the password is 'hunter2hunter2'", "hunter2hunter2"),
+    ("account No12345678", "No12345678"),
+    ("account number nothing", None),
+])
+def test_announced_identifiers(text, account):
+    """All numbers are made up for the test or printed as examples in the standard."""
+    assert [text[a:b] for a, b in personal_data.find_spans(text)["account"]] == ([account] if account else [])
+
+
 def test_benchmark_items_are_found_with_edits(spark, empty):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(900)]
