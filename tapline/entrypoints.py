@@ -701,12 +701,12 @@ def bootstrap_dimension(spark: SparkSession, root: str, warehouse: str | None =
     """Create the dimension's database and partitioned table, with comments and
     properties, and load the stored dimension into it. A table that exists
     already is left as it is. Returns the table's rows."""
-    from tapline.plans.catalog import create_dimension_table, load_dimension_table
+    from tapline.plans.catalog import create_dimension_table, create_loaded, load_dimension_table
 
     name = name or _catalog_name(root, "tapline_silver.venue_dim")
     if not spark.catalog.tableExists(name):
-        create_dimension_table(spark, name, _catalog_location(spark, warehouse, "catalog-silver"))
-        load_dimension_table(spark, name, L.venue_dim(spark, root))
+        location = _catalog_location(spark, warehouse, "catalog-silver")
+        create_loaded(spark, name, location, create_dimension_table, load_dimension_table, L.venue_dim(spark, root))
     return spark.table(name).select(*DIMENSION_COLUMNS)
 
 
@@ -719,12 +719,12 @@ def table_scan(spark: SparkSession, root: str, warehouse: str | None = None, nam
 def bootstrap_aggregate(spark: SparkSession, root: str, warehouse: str | None = None, name: str | None = None) -> DataFrame:
     """Create the aggregate's database and table and fill it. A table that exists
     already is left as it is. Returns the table's rows."""
-    from tapline.plans.catalog import create_aggregate_table, replace_aggregate
+    from tapline.plans.catalog import create_aggregate_table, create_loaded, replace_aggregate
 
     name = name or _catalog_name(root, "tapline_gold.venue_counts")
     if not spark.catalog.tableExists(name):
-        create_aggregate_table(spark, name, _catalog_location(spark, warehouse, "catalog-gold"))
-        replace_aggregate(spark, name, count_by_location(spark, root))
+        location = _catalog_location(spark, warehouse, "catalog-gold")
+        create_loaded(spark, name, location, create_aggregate_table, replace_aggregate, count_by_location(spark, root))
     return spark.table(name)
 
 

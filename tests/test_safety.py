@@ -85,3 +85,15 @@ def test_a_second_bootstrap_changes_nothing(spark, sf0001, odd, scratch):
     first = E.bootstrap_dimension(spark, sf0001, scratch + "/a", "safe_silver.venue_dim").count()
     assert E.bootstrap_dimension(spark, odd, scratch + "/b", "safe_silver.venue_dim").count() == first
     assert E.table_scan(spark, odd, scratch + "/c", "safe_silver.venue_dim").count() == first
+
+
+@pytest.mark.parametrize("bootstrap, holder, source, column", [
+    (E.bootstrap_dimension, E.L, "venue_dim", "id"), (E.bootstrap_aggregate, E, "count_by_location", "city")])
+def test_a_failed_load_is_made_up_for(spark, sf0001, scratch, monkeypatch, bootstrap, holder, source, column):
+    name, rows = f"failed_{source}.loaded", getattr(holder, source)
+    with monkeypatch.context() as patch:
+        patch.setattr(holder, source, lambda *a: rows(*a).withColumn(column, F.raise_error(F.lit("lost")).cast("string")))
+        with pytest.raises(Exception, match="lost"):
+            bootstrap(spark, sf0001, scratch + "/a", name)
+    assert bootstrap(spark, sf0001, scratch + "/a", name).count() == rows(spark, sf0001).count() > 0
+    assert [t.name for t in spark.catalog.listTables(f"failed_{source}") if not t.isTemporary] == ["loaded"]
