@@ -1,7 +1,7 @@
 """Runnable queries over a folder of text tables.
 
 Each function takes a session and ``root``, the folder that holds
-``documents``, ``pages``, ``labels`` and ``benchmark`` as Parquet tables, and
+``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet tables, and
 returns a DataFrame with a row for each row of its table unless it says
 otherwise. Vocabulary files come from ``tokenizers``, by default the folder that
 the environment variable TOKENIZER_DIR names.
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapline.llm import (
-    decontaminate, exact_dedup, html_text, near_dedup, packing, passages, personal_data, quality, sharding, token_counts,
+    collocations, decontaminate, exact_dedup, filter_audit, html_text, near_dedup, packing, passages, personal_data, quality, sharding,
+    token_counts, vector_dedup,
 )
 
 VOCABULARY = "word_bpe_49k.json"
@@ -87,3 +88,18 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each document: counts, a digest of the basic spans, and all spans."""
     return personal_data.find_personal_data(read_table(spark, root, "documents")).select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_url", "n_account")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, at each step of every order."""
+    return filter_audit.audit_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of 0.95 or more."""
+    return vector_dedup.similar_vectors(read_table(spark, root, "embeddings"))

@@ -110,11 +110,15 @@ def text_buffer(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return (_LOWER[raw] if lower else raw), at - at[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Cut texts at white space; ``lower`` maps A-Z to a-z first."""
+def split_words(texts: pa.Array, lower: bool = False, gaps: bytes | None = None) -> Words:
+    """Cut texts at white space, or at the ASCII characters ``gaps``; ``lower`` maps A-Z to a-z first."""
     data, at = text_buffer(texts, lower)
+    between = _SPACE
+    if gaps is not None:
+        between = np.zeros(256, dtype=bool)
+        between[list(gaps)] = True
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(_SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     opens, closes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     joints = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(data))]  # a text ends where the next begins
     opens[joints] |= inside[1:-1][joints]
