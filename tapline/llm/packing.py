@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapline.llm.vocab import word_ids
+from tapline.llm.vocab import piece_ids
 from tapline.session import cut_lineage
 
 CAPACITY = 4096
@@ -73,7 +73,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, seen = word_ids(vocabulary).text_ids, [0] * (capacity + 1)
+        ids_of, seen = piece_ids(vocabulary).text_ids, [0] * (capacity + 1)
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows = []
