@@ -67,6 +67,8 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        #: A hidden element that opened below MAX_DEPTH, and how many of its kind are open in it.
+        self.sunk, self.nested = "", 0
 
     def _close(self, tags: set[str] | frozenset[str], fences: set[str] | frozenset[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -92,8 +94,15 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(node)
         if node.tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(node)
+        elif node.tag not in VOID and node.hidden:
+            self.sunk, self.nested = node.tag, 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.sunk:
+            if not (self.sunk == "p" and tag in BLOCKS):  # a block ends an open paragraph
+                self.nested += tag == self.sunk
+                return
+            self.sunk = ""
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             if tag in ("html", "head"):
                 return
@@ -113,6 +122,11 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.sunk:
+            self.nested -= tag == self.sunk
+            if not self.nested:
+                self.sunk = ""
+            return
         if tag == "p" and all(n.tag != "p" for n in self.open):
             self.open[-1].children.append(Node("p"))
         elif tag in SEALED:
@@ -125,6 +139,8 @@ class TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def handle_data(self, data: str) -> None:
+        if self.sunk:
+            return
         if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self.open.pop()
         self.open[-1].children.append(data)

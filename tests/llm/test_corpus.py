@@ -295,3 +295,13 @@ def test_broken_markup_is_text():
     assert html_text.render("x<!-- a > b") == "x"
     unclosed = "<a " * 20_000  # takes minutes when each is sought to the end of the page
     assert html_text.render(unclosed).count("<a") == 20_000
+
+
+@pytest.mark.parametrize("page, shown", [
+    ("a<script>no</script><div hidden>no<div>no</div>no</div>b", "ab"),
+    ("a<p hidden>no<p>b", "a\n\nb"),
+    ("<ul hidden><li>no<li>no</ul>b", "b"),
+    ("a<span style='display: none'>no<br>no</span> b", "a b"),
+])
+def test_what_is_hidden_stays_hidden_at_any_depth(page, shown):
+    assert html_text.render("<div>" * 300 + page) == shown
