@@ -590,13 +590,14 @@ def compact_table(spark: SparkSession, root: str, warehouse: str | None = None)
     return store.read()
 
 
-def paged_source(spark: SparkSession, root: str, max_pages: int = 10_000, wave_pages: int = 64) -> DataFrame:
+def paged_source(spark: SparkSession, root: str, max_pages: int = 10_000, wave_pages: int = 64, pause: float = 0.1) -> DataFrame:
     """Fetch every run of the fetch log again through a stand-in paged source
-    that answers from the log, in parallel waves with three attempts a page."""
+    that answers from the log, in parallel waves with three attempts a page,
+    ``pause`` seconds apart."""
     from tapline.sources.paged import fetch_runs, table_source
 
     pages = L.feed_pages(spark, root)
-    return fetch_runs(pages.select(*RUN_KEY).distinct(), table_source(pages), max_pages, wave_pages)
+    return fetch_runs(pages.select(*RUN_KEY).distinct(), table_source(pages), max_pages, wave_pages, pause=pause)
 
 
 # ---------------------------------------------------------------- single rules and gates
@@ -785,18 +786,24 @@ def landing_upkeep(spark: SparkSession, root: str, as_of=None, warehouse: str |
         _date(as_of, clock), clock, _warehouse(spark, warehouse, "upkeep"))
 
 
-def fetch_requested_days(spark: SparkSession, root: str, warehouse: str | None = None, max_pages: int = 10_000) -> DataFrame:
+def fetch_requested_days(
+    spark: SparkSession, root: str, warehouse: str | None = None, max_pages: int = 10_000, pause: float = 0.1
+) -> DataFrame:
     """Fetch job: work through the fetch requests, answered from the fetch log.
 
-    The table ``outcomes`` beside the landed pages also says why fetches failed.
+    Run again in the same ``warehouse``, it fetches only for requests that are
+    not finished. ``pause`` seconds pass between attempts at a page. The table
+    ``outcomes`` beside the landed pages also says why fetches failed.
     """
     from tapline.plans.fetch import fetch_requested, recorded_source
+    from tapline.sources.tables import VersionedTable
 
     base = _warehouse(spark, warehouse, "fetch")
-    fetch_requested(
+    outcomes = VersionedTable(spark, f"{base}/outcomes")
+    outcomes.write(fetch_requested(
         spark, L.fetch_requests(spark, root), L.feed_registry(spark, root), recorded_source(L.feed_pages(spark, root)),
-        f"{base}/pages", f"{base}/manifest", max_pages).write.mode("errorifexists").parquet(f"{base}/outcomes")
-    return spark.read.parquet(f"{base}/outcomes").drop("reason")
+        f"{base}/pages", f"{base}/manifest", max_pages, pause))
+    return outcomes.read().drop("reason")
 
 
 def _combined_feeds(spark: SparkSession, root: str, as_of) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ from tapline.operators.quality import GateFailed
 from tapline.operators.runs import NoCommittedRun
 from tapline.plans import bronze, gold, silver
 from tapline.schemas import AGGREGATE_SCHEMA
-from tapline.sources.records import read_landed, scan_landed
+from tapline.sources.records import scan_landed
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def run_silver(
 ) -> silver.CurateResult:
     store = silver.dimension_store(spark, layout.dimension)
     target = store.read() if store.versions() else seed_dimension
-    landed = read_landed(spark, layout.landing)
+    landed = bronze.committed_pages(spark, layout.landing, layout.manifest)
     return silver.curate(
         spark, lambda runs: scan_landed(landed, runs), bronze.manifest_markers(manifest), target, as_of, store=store
     )

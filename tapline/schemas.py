@@ -116,6 +116,9 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
+#: The commit record as stored: with the attempt at each page, from page 1 on, that the totals count.
+LEDGER_SCHEMA = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("page_attempts", T.ArrayType(T.IntegerType()))])
+
 # Flag failure tolerances of the silver gates, in gate order: the largest
 # share of FALSE values a batch may hold and still pass.
 FLAG_TOLERANCES = [

@@ -132,7 +132,7 @@ def scan_rejections(pages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-LANDED_SCHEMA = "page int, body binary, feed string, ingestion_date date, run_id string"
+LANDED_SCHEMA = "page int, attempt int, body binary, feed string, ingestion_date date, run_id string"
 
 
 def read_landed(spark, path: str) -> DataFrame:

@@ -4,8 +4,10 @@ A versioned table is a folder of complete versions, ``<root>/v=<n>/``. Each
 version is written by an ordinary Spark write, whose commit creates the
 ``_SUCCESS`` file last; a version without it is ignored. Readers take the
 greatest complete version, so they see either the old rows or the new ones,
-never a mix, and a failed write leaves the previous version readable. Old
-versions are kept; removing them is left to the storage's own retention.
+never a mix, and a failed write leaves the previous version readable. Writing a
+version again after a failure takes a new folder, ``v=<n>.<attempt>``, so what
+the failed write left behind never stands in the way. Old versions and left-over
+folders are kept; removing them is left to the storage's own retention.
 
 A versioned table may carry a name: a catalog view, with a comment and
 properties, that each write points at the new version.
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION_DIR = re.compile(r"^v=(\d+)$")
+VERSION_DIR = re.compile(r"^v=(\d+)(?:\.(\d+))?$")
 
 
 def file_system(spark: SparkSession, path: str):
@@ -69,21 +71,28 @@ class VersionedTable:
         self.partition_by = list(self.partition_copies) or (partition_by or [])
         self.name, self.comment, self.properties = name, comment, properties or {}
 
-    def versions(self) -> list[int]:
-        """Complete versions, oldest first."""
+    def _folders(self) -> dict[int, list[str]]:
+        """The folders of each version, complete or not."""
         fs, p = file_system(self.spark, self.root)
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
+        found: dict[int, list[str]] = {}
+        for status in fs.listStatus(p) if fs.exists(p) else ():
             m = VERSION_DIR.match(status.getPath().getName())
-            if m and status.isDirectory() and _exists(self.spark, f"{self.root}/{m.group(0)}/_SUCCESS"):
-                found.append(int(m.group(1)))
-        return sorted(found)
+            if m and status.isDirectory():
+                found.setdefault(int(m.group(1)), []).append(f"{self.root}/{m.group(0)}")
+        return found
+
+    def _complete(self) -> dict[int, str]:
+        """The folder of each complete version."""
+        done = {v: [p for p in sorted(paths) if _exists(self.spark, f"{p}/_SUCCESS")] for v, paths in self._folders().items()}
+        return {v: paths[0] for v, paths in done.items() if paths}
+
+    def versions(self) -> list[int]:
+        """Complete versions, oldest first."""
+        return sorted(self._complete())
 
     def current_path(self) -> str | None:
-        v = self.versions()
-        return f"{self.root}/v={v[-1]:08d}" if v else None
+        complete = self._complete()
+        return complete[max(complete)] if complete else None
 
     def read(self) -> DataFrame | None:
         """The current version, columns in table order (partition columns
@@ -112,9 +121,15 @@ class VersionedTable:
 
     def save(self, rows: DataFrame, version: int | None = None) -> str:
         """Write ``rows``, partition columns included and distributed as they are, and switch readers to them."""
+        complete, folders = self.versions(), self._folders()
         if version is None:
-            version = max(self.versions(), default=0) + 1
+            version = max(complete, default=0) + 1
+        elif version in complete:
+            raise ValueError(f"version {version} of {self.root} is written already")
         path = f"{self.root}/v={version:08d}"
+        if version in folders:
+            attempts = [int(p.rsplit(".", 1)[1]) if "." in p.rsplit("/", 1)[1] else 0 for p in folders[version]]
+            path += f".{max(attempts) + 1:04d}"
         rows.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(path)
         if self.name:
             create_database(self.spark, self.name, self.root)
