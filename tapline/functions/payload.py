@@ -20,8 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapline.schemas import RAW_RECORD_DDL
+from tapline.schemas import RAW_RECORD_DDL, SOURCE_FIELDS
 
+#: A source field that holds a JSON number. The quotes are real ones: inside a text they would be escaped.
+_NUMBER_FIELD = (
+    '"(' + "|".join(SOURCE_FIELDS) + r')"([ \t\r\n]*:[ \t\r\n]*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}])")
 
 # A parsed value holds up to 128 MiB; larger bodies cannot be told from broken ones.
 MAX_PARSED_BYTES = 120 * 1024 * 1024
@@ -32,6 +36,16 @@ def body_text(body: Column) -> Column:
     return body.cast("string")
 
 
+def numbers_as_text(body: Column) -> Column:
+    """The body's text with the source fields' numbers put in quotes.
+
+    A parsed number keeps its value but not its spelling (``1.50``, ``1e5``);
+    as text it reads back as written. Whether the body is valid does not change.
+    """
+    text = body_text(body)
+    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, _NUMBER_FIELD, '"$1"$2"$3"')).otherwise(text)
+
+
 def wrapped_json(text: Column) -> Column:
     """Strict parse of ``[text, hash of text]`` as VARIANT; NULL when that is not JSON."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapline.functions.payload import element_record, with_payload
+from tapline.functions.payload import element_record, numbers_as_text, with_payload
 from tapline.operators.pages import attempt_profile, page_responses
 from tapline.operators.runs import NoCommittedRun
 from tapline.schemas import ATTEMPT_KEY, PAGE_KEY, RUN_KEY, SOURCE_FIELDS
@@ -44,14 +44,16 @@ def _explode_elements(df: DataFrame, keep: list[str]) -> DataFrame:
 def explode_records(bodies: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per array element of each body: ``pos`` and the sixteen fields."""
     keep = keep if keep is not None else PAGE_KEY
-    decoded = with_payload(bodies.withColumn("status", F.lit(200)))
+    decoded = with_payload(bodies.withColumns({"status": F.lit(200), "body": numbers_as_text(F.col("body"))}))
     return _explode_elements(decoded, keep)
 
 
 
-def readable_elements(run_pages: DataFrame, n_runs: int | None = None) -> DataFrame:
+def readable_elements(run_pages: DataFrame, n_runs: int | None = None, as_written: bool = False) -> DataFrame:
     """Per readable page: its response's array elements (``elements``).
 
+    With ``as_written``, numbers in the source fields come as text, spelled as in the body.
+
     Each status-200 attempt is parsed once, on the map side. The response of
     a page (its highest status-200 attempt) is chosen with one aggregation
     keyed by page that carries the parsed elements, so landed copies collapse
@@ -60,7 +62,7 @@ def readable_elements(run_pages: DataFrame, n_runs: int | None = None) -> DataFr
     measured bound on its rows) is small, else joined by shuffle.
     """
     ok = run_pages.where(F.col("status") == 200).select(*ATTEMPT_KEY, "status", "body")
-    parsed = with_payload(ok).select(*ATTEMPT_KEY, "kind", "elements")
+    parsed = with_payload(ok.withColumn("body", numbers_as_text(F.col("body"))) if as_written else ok).select(*ATTEMPT_KEY, "kind", "elements")
     best = parsed.groupBy(*PAGE_KEY).agg(F.max_by(F.struct("kind", "elements"), "attempt").alias("r")).select(
         *PAGE_KEY, F.col("r.kind").alias("kind"), F.col("r.elements").alias("elements")
     )
@@ -119,7 +121,7 @@ def scan_runs(pages: DataFrame, runs: DataFrame, require_runs: bool = False) ->
     an empty run list raises :class:`NoRunsToRead`.
     """
     run_pages, n_runs = _runs_and_pages(pages, runs, require_runs)
-    return _explode_elements(readable_elements(run_pages, n_runs), PAGE_KEY)
+    return _explode_elements(readable_elements(run_pages, n_runs, as_written=True), PAGE_KEY)
 
 
 def scan_rejections(pages: DataFrame, runs: DataFrame) -> DataFrame:

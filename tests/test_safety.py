@@ -14,7 +14,8 @@ from tapline.functions.payload import with_payload
 from tapline.operators.aggregate import distinct_estimate
 from tapline.operators.runs import marker_payload
 from tapline.plans.bronze import ingest
-from tapline.sources.records import read_landed
+from tapline.schemas import DIMENSION_COLUMNS
+from tapline.sources.records import explode_records, read_landed, scan_runs
 from tapline.streaming import jobs
 
 DAY = dt.date(2024, 3, 1)
@@ -59,6 +60,22 @@ def test_a_page_is_one_json_value(spark, body, kind):
     assert with_payload(fetch_log(spark, {1: body})).first().kind == kind
 
 
+def test_numbers_read_back_as_written(spark):
+    """Both ways to read records; texts that look like fields stay as they are."""
+    tricky = r'a \"name\": 5, \\'
+    body = '[{"id":7,"latitude" : -1.50 ,"longitude":1e5,"phone":"12","name":"' + tricky + '","city":": 1,","x":2,"street":0,"state":null}]'
+    pages = fetch_log(spark, {1: body.encode(), 2: b'[{"id":01}]', 3: b'[{"id":1.}]', 4: b'[{"id":1,"name":"\xff"}]', 5: b"[]"})
+    for rows in (scan_runs(pages, pages), explode_records(pages.where("page <> 4"))):  # the latter is for pages known to be valid
+        got = rows.select("page", "id", "latitude", "longitude", "phone", "name", "city", "street", "state").collect()
+        assert [tuple(r) for r in got] == [(1, "7", "-1.50", "1e5", "12", 'a "name": 5, \\', ": 1,", "0", None)]
+
+
+def test_a_record_has_its_columns_in_table_order():
+    assert DIMENSION_COLUMNS == [
+        "id", "name", "brewery_type", "address", "postal_code", "city", "state", "country", "latitude", "longitude", "phone", "website_url",
+        "has_proper_encoding", "has_geolocation", "has_address", "has_website", "ingestion_timestamp", "hash_merge"]
+
+
 def test_markers_are_one_json_value(spark):
     rows = spark.createDataFrame([('{"run_id":"a"}',), ('{"run_id":"a"} junk',), ("[1]",)], "c string")
     assert [r[0] for r in rows.select(marker_payload(F.col("c"))["run_id"]).collect()] == ["a", None, None]
