@@ -579,11 +579,16 @@ def rebuild_tables(spark: SparkSession, root: str, warehouse: str | None = None)
 
 
 def compact_table(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """The dimension rewritten into fewer files; every row unchanged."""
+    """The dimension rewritten into fewer files; every row unchanged.
+
+    The named view over it keeps its comment and properties and moves to the
+    packed files in one step.
+    """
     from tapline.plans import silver
     from tapline.sources.tables import compact
 
-    store = silver.dimension_store(spark, _warehouse(spark, warehouse, "compact") + "/venue_dim")
+    store = silver.dimension_store(
+        spark, _warehouse(spark, warehouse, "compact") + "/venue_dim", _catalog_name(root, "tapline_silver.compacted_venues"))
     if not store.versions():
         silver.write_dimension(store, L.venue_dim(spark, root))
     compact(store)

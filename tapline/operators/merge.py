@@ -19,6 +19,9 @@ up in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,10 @@ from tapline.schemas import DIMENSION_COLUMNS
 from tapline.session import BROADCAST_ROW_LIMIT, cut_lineage
 
 
+#: Size of the largest source that is sent to every executor.
+BROADCAST_BYTES = 256 << 20
+
+
 class DuplicateSourceKey(RuntimeError):
     """Raised when a non-NULL id occurs in more than one source row."""
 
@@ -41,17 +48,19 @@ def _changed(strict: bool) -> Column:
     return t.isNotNull() & s.isNotNull() & (t != s)
 
 
-def keyed_source_stats(source: DataFrame) -> tuple[int, int]:
-    """Rows with a non-NULL id, and the largest number of rows sharing one id,
-    from one aggregation (two numbers reach the driver)."""
-    per_id = source.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    row = per_id.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.max("n"), F.lit(0)).alias("most")).first()
-    return int(row["rows"]), int(row["most"])
+def keyed_source_stats(source: DataFrame) -> tuple[int, int, int]:
+    """Rows with a non-NULL id, the largest number of rows sharing one id, and
+    the rows' size in bytes, from one aggregation (three numbers reach the driver)."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in source.schema if f.dataType.simpleString() == "string"]
+    size = reduce(add, texts, F.lit(16 * len(source.columns))).cast("long")
+    per_id = source.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("size"))
+    row = per_id.agg(*[F.coalesce(value, F.lit(0)) for value in (F.sum("n"), F.max("n"), F.sum("size"))]).first()
+    return int(row[0]), int(row[1]), int(row[2])
 
 
 def assert_unique_source(source: DataFrame) -> None:
     """Fail when a non-NULL id occurs twice in the source."""
-    _, most = keyed_source_stats(source)
+    most = keyed_source_stats(source)[1]
     if most > 1:
         raise DuplicateSourceKey("source holds a non-NULL id in more than one row")
 
@@ -67,8 +76,8 @@ def merge_actions(
     """The merged table with an ``action`` column per row.
 
     Columns: the eighteen dimension columns, then ``action``. With a source
-    measured at most ``broadcast_limit`` rows, the target is never shuffled:
-    the source is broadcast to a left join and the new ids are found with a
+    measured at most ``broadcast_limit`` rows and ``BROADCAST_BYTES`` in size,
+    the target is never shuffled: the source is broadcast to a left join and the new ids are found with a
     broadcast semi-join. Larger sources use one full outer join on ``id``.
     """
     # The source is read up to three times (key check, size check, merge):
@@ -77,7 +86,7 @@ def merge_actions(
     source = source.select(*DIMENSION_COLUMNS)
     if materialize:
         source = cut_lineage(source)
-    n_keyed, most = keyed_source_stats(source)
+    n_keyed, most, size = keyed_source_stats(source)
     if check_source and most > 1:
         raise DuplicateSourceKey("source holds a non-NULL id in more than one row")
     target = target.select(*DIMENSION_COLUMNS)
@@ -101,7 +110,7 @@ def merge_actions(
             .select(*[F.col(f"row.{c}").alias(c) for c in DIMENSION_COLUMNS], "action")
         )
 
-    if n_keyed <= broadcast_limit:
+    if n_keyed <= broadcast_limit and size <= BROADCAST_BYTES:
         src = F.broadcast(_packed(s_keyed, "s"))
         matched = finish(_packed(t_keyed, "t").join(src, "id", "left"))
         seen = t_keyed.select("id").join(F.broadcast(s_keyed.select("id")), "id", "left_semi").distinct()

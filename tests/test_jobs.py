@@ -65,6 +65,10 @@ def test_compaction_keeps_every_row(spark, sf001, scratch):
     before = count_files(spark, store.current_path())
     out = E.compact_table(spark, sf001, warehouse=scratch.rstrip("/") + "/other")
     assert rows_of(out) == rows_of(source)
+    view = next(t.name for t in spark.catalog.listTables("tapline_silver") if t.name.startswith("compacted_venues"))
+    described = " ".join(f"{r.col_name} {r.data_type}" for r in spark.sql(f"DESCRIBE EXTENDED tapline_silver.{view}").collect())
+    assert silver.DIMENSION_COMMENT in described and all(k in described for k in silver.DIMENSION_PROPERTIES)
+    assert spark.table(f"tapline_silver.{view}").count() == source.count()
     from tapline.sources.tables import compact
 
     compact(store)

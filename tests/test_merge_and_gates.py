@@ -44,12 +44,15 @@ def test_actions(spark):
     assert ("c", "update") in strict and (None, "insert") not in strict
 
 
-def test_large_source_path_gives_same_rows(spark):
+def test_large_source_path_gives_same_rows(spark, monkeypatch):
     target = frame(spark, [dim_row("a", "h1"), dim_row("b", "h2")])
     source = frame(spark, [dim_row("a", "h5", "n"), dim_row("e", "h6")])
     small = as_set(M.upsert(target, source))
     large = as_set(M.upsert(target, source, broadcast_limit=0))
     assert small == large
+    monkeypatch.setattr(M, "BROADCAST_BYTES", 0)
+    merged = M.upsert(target, source)
+    assert as_set(merged) == small and "BroadcastHashJoin LeftOuter" not in merged._jdf.queryExecution().toString()
 
 
 def test_field_becoming_null_is_null(spark):
