@@ -15,6 +15,7 @@ evaluated inside the plan rather than collected to the driver.
 from __future__ import annotations
 
 import zlib
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -844,3 +845,63 @@ def nearest_venue(spark: SparkSession, root: str) -> DataFrame:
     from tapline.operators.venues import nearest_venues
 
     return nearest_venues(L.venue_dim(spark, root))
+
+
+def locate_venues(spark: SparkSession, root: str) -> DataFrame:
+    """An estimated location for every venue without a valid one, from venues of its city or state."""
+    from tapline.operators.venues import locate_venues as locate
+
+    return locate(L.venue_dim(spark, root))
+
+
+# ---------------------------------------------------------------- from day to day
+
+
+def nightly_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Commit each run on the first night it is complete; lists the attempt stored for each page."""
+    from tapline.plans.nightly import ingest_nights
+
+    base = _warehouse(spark, warehouse, "nightly")
+    return ingest_nights(spark, L.feed_pages(spark, root), L.feed_registry(spark, root), f"{base}/pages", f"{base}/manifest")
+
+
+def field_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Which field of which venue each day's load changed, from what to what."""
+    from tapline.plans.daily import changed_fields
+
+    folder = _warehouse(spark, warehouse, "field-changes") + "/days"
+    return changed_fields(spark, L.feed_pages(spark, root), L.run_markers(spark, root), L.venue_dim(spark, root), folder)
+
+
+def location_count_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Keep the location aggregate current after each day's load; lists every count that changed."""
+    from tapline.plans import gold
+    from tapline.plans.daily import keep_counts
+
+    base = _warehouse(spark, warehouse, "counts")
+    store = gold.aggregate_store(spark, f"{base}/venue_counts", _catalog_name(root, "tapline_gold.daily_counts"))
+    return keep_counts(spark, L.feed_pages(spark, root), L.run_markers(spark, root), L.venue_dim(spark, root), store, f"{base}/days")
+
+
+def withdraw_days(
+    spark: SparkSession, root: str, first_day: str = "2024-03-20", last_day: str = "2024-03-26", feeds: list[str] | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Undo what ``feeds`` (default: all) loaded from ``first_day`` to ``last_day``; lists the ids that this changes.
+
+    The markers, the dimension and the aggregate lie in ``warehouse`` and are created there
+    first where it has none.
+    """
+    from tapline.plans import gold, silver
+    from tapline.plans.daily import withdraw
+    from tapline.sources.tables import VersionedTable
+
+    base = _warehouse(spark, warehouse, "withdraw")
+    markers = VersionedTable(spark, f"{base}/run_markers")
+    if not markers.versions():
+        markers.write(L.run_markers(spark, root))
+    return withdraw(
+        spark, L.feed_pages(spark, root), markers, L.venue_dim(spark, root),
+        silver.dimension_store(spark, f"{base}/venue_dim", _catalog_name(root, "tapline_silver.repaired_venues")),
+        gold.aggregate_store(spark, f"{base}/venue_counts", _catalog_name(root, "tapline_gold.repaired_counts")),
+        f"{base}/days", date.fromisoformat(first_day), date.fromisoformat(last_day), feeds)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapline.operators.components import components
-from tapline.session import cut_lineage
+from tapline.session import cut_lineage, join_small
 
 
 def name_key(name: Column) -> Column:
@@ -104,3 +105,60 @@ def nearest_venues(venues: DataFrame) -> DataFrame:
     together = points.join(shared.select(*at, "first", "second"), at).select(
         "id", *at, F.when(F.col("id") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("nearest_id"), F.lit(0.0).alias("distance_km"))
     return lonely.unionByName(together)
+
+
+#: Cells per degree in which the values of a group are first counted to find their median.
+_CELLS = 100
+
+
+def _medians(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of ``keys``: the smallest ``value`` that at least half of its values do not exceed.
+
+    Values are counted in cells of a hundredth of a degree first. Only the cell that
+    holds the median is then looked at value by value, so no task sees a whole group.
+    """
+    cell = F.floor(F.col("value") * _CELLS).alias("cell")
+    groups = Window.partitionBy(*keys)
+    so_far = groups.orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
+    cells = values.groupBy(*keys, cell).agg(F.count("*").alias("n")).select(
+        *keys, "cell", (F.ceil(F.sum("n").over(groups) / 2) - F.sum("n").over(so_far) + F.col("n")).alias("rank"), "n")
+    middle = cells.where("rank between 1 and n").drop("n")
+    inside = values.select(*keys, "value", cell).join(middle, [*keys, "cell"]).groupBy(*keys, "rank", "value").agg(F.count("*").alias("n"))
+    up_to = F.sum("n").over(groups.orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    return inside.withColumn("up_to", up_to).where("up_to >= rank").groupBy(*keys).agg(F.min("value").alias("value"))
+
+
+def locate_venues(venues: DataFrame) -> DataFrame:
+    """Estimate a location for every venue that has no valid one.
+
+    It is the median latitude and longitude of the located venues of its city
+    (``basis`` ``city``) or, without any, of its state (``state``); ``n_used`` is
+    their number. Names compare exactly, and a missing one matches nothing. Venues
+    on both sides of the date line are measured across it. Without a located venue
+    in the state, the estimate is NULL. ``venues`` itself is not changed.
+    """
+    located = F.coalesce(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180), F.lit(False))
+    named = lambda *names: reduce(and_, (F.coalesce(F.col(n) != "", F.lit(False)) for n in names))
+    # A key is a place's names as one value: a state's key has no city.
+    city = F.when(named("country", "state", "city"), F.to_json(F.array("country", "state", "city")))
+    state = F.when(named("country", "state"), F.to_json(F.array("country", "state")))
+    rows = venues.withColumns({"in_city": city, "in_state": state})
+    lost = rows.where(~located).select("id", "country", "state", "city", "in_city", "in_state")
+    wanted = lost.select(F.explode(F.array("in_city", "in_state")).alias("place")).where("place is not null").distinct()
+    known = rows.where(located).select(F.explode(F.array("in_city", "in_state")).alias("place"), "latitude", "longitude")
+    known = cut_lineage(join_small(known, wanted, "place", "left_semi"))
+    sizes = cut_lineage(known.groupBy("place").agg(
+        F.count("*").alias("n_used"), ((F.min("longitude") < -90) & (F.max("longitude") > 90)).alias("across")))
+    east = F.when(F.col("across") & (F.col("longitude") < 0), F.col("longitude") + 360).otherwise(F.col("longitude"))
+    axes = join_small(known, sizes, "place").select("place", F.explode(F.create_map(
+        F.lit("latitude"), F.col("latitude"), F.lit("longitude"), east)).alias("axis", "value"))
+    found = _medians(axes, ["place", "axis"]).groupBy("place").agg(
+        *[F.max(F.when(F.col("axis") == a, F.col("value"))).alias(a) for a in ("latitude", "longitude")]).join(sizes.drop("across"), "place")
+    found = cut_lineage(found.withColumn("longitude", F.when(F.col("longitude") > 180, F.col("longitude") - 360).otherwise(F.col("longitude"))))
+
+    def of(place: str) -> DataFrame:
+        return found.select(F.col("place").alias(f"in_{place}"), F.struct(F.lit(place).alias("basis"), "n_used", "latitude", "longitude").alias(f"by_{place}"))
+
+    best = F.coalesce("by_city", "by_state")
+    return join_small(join_small(lost, of("city"), "in_city", "left"), of("state"), "in_state", "left").withColumn("best", best).select(
+        "id", "country", "state", "city", "best.basis", F.coalesce("best.n_used", F.lit(0)).cast("long").alias("n_used"), "best.latitude", "best.longitude")
