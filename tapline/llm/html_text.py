@@ -18,9 +18,11 @@ never fails: what cannot be a tag is text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,10 +56,17 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 class Node:
     """An element with its children, which are nodes or texts."""
 
-    __slots__ = ("tag", "hidden", "start", "children")
+    __slots__ = ("tag", "hidden", "start", "span", "children")
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1):
-        self.tag, self.hidden, self.start, self.children = tag, hidden, start, []
+    def __init__(self, tag: str, hidden: bool = False, start: int = 1, span: tuple[int, int] = (1, 1)):
+        """``start`` is a list's first number, ``span`` the columns and rows that a cell covers."""
+        self.tag, self.hidden, self.start, self.span, self.children = tag, hidden, start, span, []
+
+
+def _number(text: str | None, least: int, most: int) -> int:
+    """An attribute's whole number, at most ``most``; 1 where it has none."""
+    digits = (text or "").strip(" \t\n\r\f")[:12]
+    return min(int(digits), most) if digits.isdecimal() and int(digits) >= least else 1
 
 
 class TreeBuilder(HTMLParser):
@@ -116,7 +125,8 @@ class TreeBuilder(HTMLParser):
         values = dict(attrs)
         hidden = tag in HIDDEN or "hidden" in values or bool(_HIDING.search(values.get("style") or ""))
         start = values.get("start") or ""
-        self._add(Node(tag, hidden, int(start) if start.isdecimal() and len(start) < 10 else 1))
+        span = (_number(values.get("colspan"), 1, 1000), _number(values.get("rowspan"), 0, 65_534)) if tag in CELLS else (1, 1)
+        self._add(Node(tag, hidden, int(start) if start.isdecimal() and len(start) < 10 else 1, span))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -182,8 +192,31 @@ def _parts(table: Node) -> Iterator[Node | str]:
             yield child
 
 
+def _placed(rows: list[Node]) -> list[dict[int, tuple[str, int]]]:
+    """For each row the text of its cells and how many columns each covers, by the column where it begins."""
+    out, taken = [], {}  # taken: columns that cells of earlier rows reach into, with the row after their last
+    for n, row in enumerate(rows):
+        line, at = {}, 0
+        for cell in row.children:
+            element = isinstance(cell, Node)
+            if cell.hidden if element else not cell.strip():
+                continue
+            columns, deep = cell.span if element else (1, 1)
+            while taken.get(at, 0) > n:
+                at += 1
+            line[at] = " ".join(filter(None, layout(cell))) if element else cell.strip(), columns
+            if deep != 1:  # 0 reaches to the end of the table
+                taken.update(dict.fromkeys(range(at, at + columns), n + deep if deep else len(rows)))
+            at += columns
+        out.append(line)
+    return out
+
+
 def _table(node: Node) -> list[str]:
-    """Rows as lines, cells padded to their column's width; what stands outside rows comes first."""
+    """Rows as lines, cells aligned by column; what stands outside rows comes first.
+
+    A cell that covers several columns or rows leaves the others of them empty.
+    """
     rows, loose = [], Node("div")
     for part in _parts(node):
         if isinstance(part, Node) and part.tag == "tr":
@@ -191,9 +224,21 @@ def _table(node: Node) -> list[str]:
                 rows.append(part)
         else:
             loose.children.append(part)
-    cells = [[" ".join(filter(None, layout(c))) if isinstance(c, Node) else c.strip() for c in row.children if isinstance(c, str) and c.strip() or isinstance(c, Node) and not c.hidden] for row in rows]
-    widths = [max(len(row[n]) for row in cells if n < len(row)) for n in range(max(map(len, cells), default=0))]
-    lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in cells]
+    cells = _placed(rows)
+    begins = sorted({at for row in cells for at in row})
+    column = {at: n for n, at in enumerate(begins)}  # columns in which no cell begins take no room
+    widths = [0] * len(begins)
+    sized = [(bisect_left(begins, at + columns) - column[at], column[at], len(text)) for row in cells for at, (text, columns) in row.items()]
+    for covered, first, size in sorted(sized):  # a wide cell makes its last column wider where it must
+        last = first + covered - 1
+        widths[last] = max(widths[last], size - sum(widths[first:last]) - 2 * (last - first))
+    places = [0, *accumulate(width + 2 for width in widths)]
+    lines = []
+    for row in cells:
+        line = ""
+        for at, (text, _) in sorted(row.items()):
+            line = line.ljust(places[column[at]]) + text
+        lines.append(line.rstrip())
     return [*layout(loose), *(line for line in lines if line)]
 
 
@@ -249,7 +294,12 @@ def render(html: str) -> str:
 
 
 def extract_text(pages: DataFrame, html: str = "html", output: str = "text") -> DataFrame:
-    """Replace the column ``html`` by ``output``, the page's visible text; other columns stay."""
+    """Replace the column ``html`` by ``output``, the page's visible text; other columns stay.
+
+    ``output`` must be a new name or that of ``html``, so that no other column is lost.
+    """
+    if output != html and output.lower() in map(str.lower, pages.columns):
+        raise ValueError(f"the pages have a column {output} already: name another for the text")
     names = [*(c for c in pages.columns if c not in (html, output)), html]
     rows = pages.select(*names)
 
