@@ -28,12 +28,14 @@ from tapline.session import cut_lineage
 HEAD_CHARS = 16
 
 
-def _keyed(docs: DataFrame, text: str) -> DataFrame:
-    """Add the bounded part of the sort key: the first characters and the SHA-256."""
+def _keyed(docs: DataFrame, text: str) -> tuple[DataFrame, list[str]]:
+    """Add the bounded part of the sort key, the first characters and the SHA-256, under names that are free."""
+    free = "_" * max(map(len, docs.columns))
+    names = [f"{free}head", f"{free}digest"]
     return docs.withColumns({
-        "_head": F.left(F.coalesce(text, F.lit("")), F.lit(HEAD_CHARS)),
-        "_digest": F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)),
-    })
+        names[0]: F.left(F.coalesce(text, F.lit("")), F.lit(HEAD_CHARS)),
+        names[1]: F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)),
+    }), names
 
 
 def _opens_run(texts: pa.Array, before: pa.Scalar | None) -> np.ndarray:
@@ -56,8 +58,8 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", kee
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be smallest or largest")
     order = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
-    rows = _keyed(docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text")), "text")
-    rows = rows.repartitionByRange("_head", "_digest", order).sortWithinPartitions("_head", "_digest", order)
+    rows, key = _keyed(docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text")), "text")
+    rows = rows.repartitionByRange(*key, order).sortWithinPartitions(*key, order)
     id_type = rows.schema["id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,8 +69,9 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", kee
                 texts = batch.column("text")
                 opens.append(_opens_run(texts, last))
                 last = pa.scalar(texts[-1].as_py())
-                ids.append(batch.column("id"))
-                digests.append(batch.column("_digest"))
+                copied = batch.select(["id", key[1]]).take(np.arange(batch.num_rows))  # lets go of the batch and its texts
+                ids.append(copied.column(0))
+                digests.append(copied.column(1))
         if not ids:
             return
         new = np.concatenate(opens)
@@ -85,7 +88,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", kee
             "part": np.full(len(run), TaskContext.get().partitionId(), dtype=np.int32),
         }).to_batches(10_000)
 
-    runs = cut_lineage(rows.select("id", "text", "_digest").mapInArrow(
+    runs = cut_lineage(rows.select("id", "text", key[1]).mapInArrow(
         compare, f"id {id_type}, keep {id_type}, size long, first boolean, digest binary, edge boolean, part int"))
     # At most two runs for each range reach its edge, so this side is bounded by the number of ranges.
     whole = (
@@ -129,7 +132,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
                 last = pa.scalar(texts[-1].as_py())
                 yield batch.select(range(len(columns))).filter(pa.array(new))
 
-    rows = _keyed(docs, text)
+    rows, key = _keyed(docs, text)
     rows = rows.mapInArrow(smallest_of_batch, rows.schema)
-    rows = rows.repartitionByRange("_head", "_digest").sortWithinPartitions("_head", "_digest", F.col(id_col).asc_nulls_last())
+    rows = rows.repartitionByRange(*key).sortWithinPartitions(*key, F.col(id_col).asc_nulls_last())
     return rows.mapInArrow(first_of_run, schema)
