@@ -42,22 +42,21 @@ def _ranked(rows: DataFrame, group: list[str], bucket: Column, order: list[Colum
 def mixed_shards(rows: DataFrame, shards: int, source: str = "source", id_col: str = "doc_id", seed: int = 7, buckets: int = BUCKETS) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (from 0, without gaps) to ``rows``.
 
-    Shards differ by one row at most. NULL is a source of its own. Rows with
+    Columns of these names are replaced, all others stay as they are. Shards differ by one row at most. NULL is a source of its own. Rows with
     equal ids keep separate slots. Pass only the columns that the result needs:
     they travel with each row.
     """
-    taken = rows.withColumns({
-        "_source": F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")),
-        "_shuffle": F.xxhash64(F.lit(seed), F.col(id_col)),
+    own_id = F.col("_row")[id_col]
+    taken = rows.select(F.struct("*").alias("_row")).withColumns({
+        "_source": F.coalesce(F.concat(F.lit("="), F.col("_row")[source].cast("string")), F.lit("")),
+        "_shuffle": F.xxhash64(F.lit(seed), own_id),
     })
     spread = F.shiftrightunsigned("_shuffle", 11) / F.lit(float(2**53))
-    taken = _ranked(taken, ["_source"], F.floor(spread * buckets), [F.col("_shuffle"), F.col(id_col)])
+    taken = _ranked(taken, ["_source"], F.floor(spread * buckets), [F.col("_shuffle"), own_id])
     start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_source")), 11) / F.lit(float(2**53))
     taken = taken.withColumn("_place", (F.col("rank") + start) / F.col("total")).drop("rank", "total").withColumn("_all", F.lit(0))
-    taken = _ranked(taken, ["_all"], F.floor(F.col("_place") * buckets), [F.col("_place"), F.col("_source"), F.col("_shuffle"), F.col(id_col)])
+    taken = _ranked(taken, ["_all"], F.floor(F.col("_place") * buckets), [F.col("_place"), F.col("_source"), F.col("_shuffle"), own_id])
     shard = F.expr(f"(rank * {shards}) div total")
-    return (
-        taken.withColumn("shard", shard.cast("int"))
-        .withColumn("slot", F.col("rank") - F.expr(f"(shard * total + {shards - 1}) div {shards}"))
-        .drop("_source", "_shuffle", "_place", "_all", "rank", "total")
-    )
+    slot = F.col("rank") - F.expr(f"(shard * total + {shards - 1}) div {shards}")
+    kept = [F.col("_row")[c].alias(c) for c in rows.columns if c.lower() not in ("shard", "slot")]
+    return taken.withColumn("shard", shard.cast("int")).select(*kept, "shard", slot.alias("slot"))
