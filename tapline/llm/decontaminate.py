@@ -10,9 +10,8 @@ several walks with new coins and samples bring the chance to miss a passage down
 Walks start at every word of every document and every item. Walks that meet never part, so those that
 meet before the first sampled step are followed once. Each shared key names an
 item-sized window of the document, and the exact edit distance between the item
-and the window decides. An unedited item is always found. With a tenth of
-its words edited, an item of 10 words is found nine times in ten and one of 15
-words or more practically always.
+and the window decides. An unedited item is always found, and one with up to a
+fifth of its words edited at least 19 times in 20, whatever its length.
 
 Words are compared without regard to the case of A-Z or to the kind of white
 space. Items of fewer than ``MIN_WORDS`` words are found unedited only, by a key of
@@ -36,6 +35,8 @@ MIN_WORDS = 8
 #: Walks, words sampled from each, and the last step at which one may be.
 WALKS, SAMPLES = 8, 4
 LAST_STEP = 5 + 2 * (SAMPLES - 1)
+#: Items below SHORT_WORDS words are also looked for by walks that sample fewer words, from their first step on.
+SHORT_WORDS, SHORT_WALKS, SHORT_SAMPLES = 20, 4, 3
 #: Benchmark items that are searched for in one pass over the corpus.
 ITEMS_PER_PASS = 20_000
 _KEY_BITS = 22
@@ -44,10 +45,10 @@ _KEY_BITS = 22
 class _Walk:
     """One random walk: its coins and its sampled steps, two apart."""
 
-    def __init__(self, number: int):
+    def __init__(self, number: int, first: int = 4, samples: int = SAMPLES):
         rng = np.random.default_rng(number)
         self.coins = rng.integers(1, 2**63, LAST_STEP + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        steps = rng.integers(4, 6) + 2 * np.arange(SAMPLES)
+        steps = rng.integers(first, first + 2) + 2 * np.arange(samples)
         self.sampled, self.number = set(steps.tolist()), np.uint64(number + 1)
 
     def keys(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,16 +100,19 @@ class Items:
                 key = run_keys(words.key, width)[words.first[own]]
                 order = np.argsort(key, kind="stable")
                 self.short[width] = key[order], own[order]
-        self.walks = [_Straight(), *map(_Walk, range(WALKS))]
+        self.walks, close = [_Straight(), *map(_Walk, range(WALKS))], []
+        if ((self.lengths >= MIN_WORDS) & (self.lengths < SHORT_WORDS)).any():
+            close = [_Walk(n, 0, SHORT_SAMPLES) for n in range(WALKS, WALKS + SHORT_WALKS)]
         keys, item, place = [], [], []
         for n, own in enumerate(self.words):
             if len(own) >= MIN_WORDS:
-                for walk in self.walks:
+                for walk in self.walks + close * (len(own) < SHORT_WORDS):
                     at, last, key = walk.keys(_padded(own))
                     inside = last < len(own)
                     keys.append(key[inside])
                     place.append(at[inside])
                     item.append(np.full(inside.sum(), n))
+        self.walks += close
         self.keys = np.concatenate([np.zeros(0, dtype=np.uint64), *keys])
         order = np.argsort(self.keys, kind="stable")
         self.keys = self.keys[order]
