@@ -129,3 +129,11 @@ def test_http_fetch_loop_with_a_stand_in_opener():
     out = next(fetch_batches(iter([rows]), open_url, pause=0))
     assert list(out["status"]) == [503, 200, 200, 599]
     assert list(out["body"]) == [b"", b"[1, 2]", b"[]", b""]
+
+
+def test_the_log_gives_only_what_is_asked_for(spark):
+    log = spark.createDataFrame([page("a", n, 1, 200, b"[1]") for n in range(1, 9)], LOG_SCHEMA)
+    unread = F.when(F.col("page") > 2, F.raise_error("not asked for").cast("binary")).otherwise(F.col("body"))
+    asked = log.where("page <= 2").select("feed", "ingestion_date", "run_id", "page", "attempt")
+    answers = table_source(log.withColumn("body", unread))(asked).collect()
+    assert sorted((r.page, bytes(r.body)) for r in answers) == [(1, b"[1]"), (2, b"[1]")]
