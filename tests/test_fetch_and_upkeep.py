@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import math
 from collections import Counter, defaultdict
@@ -122,3 +123,16 @@ def test_ids_of_one_venue_are_linked(spark):
     got = link_venues(spark.createDataFrame(rows, "id string, name string, postal_code string, latitude double, longitude double")).collect()
     assert {r.id: (r.venue_id, r.n_ids) for r in got} == {
         "a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1), "e": ("e", 1), "f": ("f", 1), "g": ("g", 1), "h": ("h", 2), "i": ("h", 2)}
+
+
+def test_long_runs_with_retries_are_fetched_in_steady_steps(spark):
+    """Two fetches of a day whose run has 50 pages; made-up answers, with failed attempts in each wave."""
+    from tapline.plans.fetch import recorded_source
+    from tapline.sources.paged import fetch_runs
+
+    day = datetime.date(2024, 3, 1)
+    rows = [("f", day, "r", n, a, 200 if a == 3 or n % 5 else 503, bytearray(b"[1]")) for n in range(1, 51) for a in (1, 2, 3)]
+    log = spark.createDataFrame(rows, "feed string, ingestion_date date, run_id string, page int, attempt int, status int, body binary")
+    runs = spark.createDataFrame([("f", day, "20240301_000001"), ("f", day, "20240301_000002")], "feed string, ingestion_date date, run_id string")
+    pages = fetch_runs(runs, recorded_source(log), max_pages=100, wave_pages=16)
+    assert Counter((r.page, r.attempts) for r in pages.collect()) == {(n, 1 if n % 5 else 3): 2 for n in range(1, 51)}
