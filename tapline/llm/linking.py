@@ -117,9 +117,13 @@ def link_groups(members: DataFrame, bodies: DataFrame, judge: Callable[[np.ndarr
                     out += [(ids[guest], other) for other in np.unique(root[own[judged.like(guest, own)]])]
             yield from _to_batches(out, ["a", "b"], [pa.int64(), pa.int64()])
 
-    guests = strays.select("key", every.alias("part"), F.col("a").alias("id"), F.col("b").alias("root"), F.lit(True).alias("visits"))
-    hosts = found.filter("parts > 1").join(strays.select("key").distinct(), "key", "left_semi").select(
-        "key", "part", F.col("a").alias("id"), F.col("b").alias("root"), F.lit(False).alias("visits"))
-    meet = guests.unionByName(hosts).withColumn("group", F.xxhash64("key", "part")).join(bodies, "id")
+    # Guests come in turns of about one block, so that no task holds all of them at once.
+    turns = strays.groupBy("key").agg(F.ceil(F.count("*") / block).alias("turns"))
+    guests = strays.join(turns, "key").withColumn("turn", F.expr("pmod(xxhash64(a), turns)")).select(
+        "key", "turn", every.alias("part"), F.col("a").alias("id"), F.col("b").alias("root"), F.lit(True).alias("visits"))
+    hosts = found.filter("parts > 1").join(turns, "key").select(
+        "key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"), "part",
+        F.col("a").alias("id"), F.col("b").alias("root"), F.lit(False).alias("visits"))
+    meet = guests.unionByName(hosts).withColumn("group", F.xxhash64("key", "part", "turn")).join(bodies, "id")
     meet = meet.repartition("group").sortWithinPartitions("group", "id").select("group", "id", "root", "visits", "body")
     return links.unionByName(meet.mapInArrow(visit, "a long, b long").filter("a <> b"))

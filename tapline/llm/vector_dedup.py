@@ -5,8 +5,8 @@ data as closely as signs can. Each table indexes a stretch of the code; vectors
 that share an entry are compared by half of their codes, and what is close falls
 into one cluster. Within a cluster the original vectors alone decide.
 
-A table entry that very many vectors share is divided by the next bits of their
-codes until each part is small. A large cluster is measured from its centre:
+A table entry that very many vectors share is dealt out to several tasks, which
+together find all that is close in it. A large cluster is measured from its centre:
 members within half the wanted angle of it are all similar to each other, so
 they are counted without comparing them; only the others visit every part.
 
@@ -27,15 +27,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapline.llm.linking import groups, reach
+from tapline.llm.linking import groups, link_groups, reach
 from tapline.operators.components import components
 from tapline.session import cut_lineage, join_small
 
 #: Vectors that the rotations are learned on, at most.
 SAMPLE = 10_000
 BITS, TABLES = 256, 16
-#: Hexadecimal digits of the code that make up a table's key: three, and more where too many vectors share them.
-DIGITS = (3, 4, 5, 6, 8, 12, 16, 32, 64)
+#: Hexadecimal digits of the code that make up a table's key.
+DIGITS = 3
 #: Bits of 128 that may differ: over four standard deviations beyond the mean at a cosine of 0.95.
 FAR = 28
 BLOCK = 2048
@@ -102,22 +102,26 @@ class _CodeJudge:
         return _close(self.codes[others], self.codes[one])
 
 
+class _BodyJudge(_CodeJudge):
+    """Compares codes given as bytes."""
+
+    def __init__(self, bodies: np.ndarray):
+        super().__init__(np.frombuffer(b"".join(bodies), dtype=np.uint64).reshape(len(bodies), -1))
+
+
 def _table_links(classes: DataFrame, block: int) -> DataFrame:
     """Links ``a``, ``b`` between vectors that share a table entry and have close codes."""
     code = F.concat(*[F.lpad(F.hex(c), BITS // 4 // len(_CODES), "0") for c in _CODES])
-    entries = classes.select("id", "c0", "c1", F.concat(code, code).alias("code"), F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("table"))
-    settled, links = [], []
-    for digits in DIGITS:
-        entries = entries.withColumn("key", F.xxhash64("table", F.substring("code", F.col("table") * (BITS // 4 // TABLES) + 1, F.lit(digits))))
-        hot = cut_lineage(entries.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).filter(F.col("n") > block))
-        if hot.isEmpty():
-            settled.append(entries)
-            break
-        settled.append(join_small(entries, hot, "key", "left_anti"))
-        entries = join_small(entries, hot, "key")
-        if digits == DIGITS[-1]:  # these have equal codes, so any of them stands for all
-            links.append(entries.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
-        entries = entries.drop("n", "pivot")
+    start = F.col("table") * (BITS // 4 // TABLES) + 1
+    entries = classes.select("id", "c0", "c1", code.alias("code"), F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("table"))
+    entries = entries.select("id", "c0", "c1", F.xxhash64("table", F.substring(F.concat("code", "code"), start, F.lit(DIGITS))).alias("key"))
+    hot = cut_lineage(entries.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > block))
+    links = []
+    if not hot.isEmpty():
+        shared = join_small(entries, hot, "key", "left_semi").select("key", "id")
+        bodies = classes.select("id", F.unhex(F.substring(code, 1, BITS // 8)).alias("body"))
+        links.append(link_groups(shared, bodies, _BodyJudge, block))
+        entries = join_small(entries, hot, "key", "left_anti")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches, "key"):
@@ -141,8 +145,7 @@ def _table_links(classes: DataFrame, block: int) -> DataFrame:
             a, b = np.concatenate(a), np.concatenate(b)
             yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
-    rest = reduce(DataFrame.unionByName, [s.select("key", "id", "c0", "c1") for s in settled])
-    links.append(rest.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long"))
+    links.append(entries.select("key", "id", "c0", "c1").repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long"))
     return reduce(DataFrame.unionByName, links)
 
 
