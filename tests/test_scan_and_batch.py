@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tapline import entrypoints as E
 from tapline.schemas import PAGE_KEY, SOURCE_FIELDS
+from tapline.sources.records import explode_records
 
 
 def _rows(df, cols):
@@ -67,3 +68,17 @@ def test_standardize_keeps_row_count_and_rules_are_idempotent(spark, odd):
     )
     bad = again.where(~(F.col("a") & F.col("b") & F.col("c") & F.col("d") & F.col("e")))
     assert bad.count() == 0
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_filter_on_record_fields_decodes_each_element_once(spark):
+    # One page with two records, made up for this test.
+    body = b'[{"id": "a", "city": "X", "latitude": "1"}, {"id": "b", "city": null, "latitude": "2"}]'
+    pages = spark.createDataFrame([("f", "r", 1, bytearray(body))], "feed string, run_id string, page int, body binary")
+    records = explode_records(pages, ["feed", "run_id", "page"])
+    found = records.where((F.upper("city") == "X") & (F.length("latitude") == 1) & F.col("id").isNotNull())
+    assert [(r["pos"], r["id"]) for r in found.collect()] == [(1, "a")]
+    assert _plan(found).count("StructField(website_url,") == 1
