@@ -108,14 +108,17 @@ def encoding_quarantine(standardized: DataFrame, keep: list[str] | None = None)
 
 def coordinate_issue(raw, bound: float):
     """NULL when fine or absent; else ``unparseable``, ``not_finite`` or ``out_of_range``."""
-    value = round_coordinate(raw)
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return (
-        F.when(raw.isNull(), F.lit(None).cast("string"))
-        .when(value.isNull(), F.lit("unparseable"))
-        .when(~finite, F.lit("not_finite"))
-        .when((value < -bound) | (value > bound), F.lit("out_of_range"))
-    )
+
+    def issue(value):
+        finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+        return (
+            F.when(value.isNull(), F.lit("unparseable"))
+            .when(~finite, F.lit("not_finite"))
+            .when((value < -bound) | (value > bound), F.lit("out_of_range"))
+        )
+
+    # The lambda names the parsed value, so a filter on the issue parses a text once and not for every comparison.
+    return F.when(raw.isNotNull(), F.transform(F.array(round_coordinate(raw)), issue)[0])
 
 
 def coordinate_outliers(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapline import entrypoints as E
+from tapline.operators.profile import coordinate_issue
 from tapline.schemas import PAGE_KEY, SOURCE_FIELDS
 from tapline.sources.records import explode_records
 
@@ -82,3 +83,13 @@ def test_filter_on_record_fields_decodes_each_element_once(spark):
     found = records.where((F.upper("city") == "X") & (F.length("latitude") == 1) & F.col("id").isNotNull())
     assert [(r["pos"], r["id"]) for r in found.collect()] == [(1, "a")]
     assert _plan(found).count("StructField(website_url,") == 1
+
+
+def test_coordinate_issue_parses_each_text_once_for_a_filter(spark):
+    texts = ["1.5", " 90 ", "90.1", "-91", "x", "", "NaN", "-Infinity", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "raw string").localCheckpoint()
+    issues = rows.select("raw", coordinate_issue(F.col("raw"), 90.0).alias("issue"))
+    assert [r["issue"] for r in issues.collect()] == [
+        None, None, "out_of_range", "out_of_range", "unparseable", "unparseable", "not_finite", "not_finite", None]
+    # Once to filter and once to return the issue.
+    assert _plan(issues.where("issue is not null")).count("try_cast(") == 2
