@@ -39,6 +39,8 @@ BANDS, ROWS = 32, 5
 SLOTS = BANDS * ROWS
 #: Six standard deviations of the signature's estimate below a similarity of 0.8.
 MARGIN = 0.2
+#: Shingle keys of other texts that are compared with one text in one go.
+KEYS_AT_ONCE = 1 << 18
 _HALF = np.uint64(32)
 
 
@@ -120,8 +122,10 @@ class _SetJudge:
     """Compares the full shingle sets of texts."""
 
     def __init__(self, bodies: np.ndarray, width: int, percent: int):
-        self.keys, self.at = shingle_sets(pa.array(bodies, pa.large_string()), width)
-        self.sizes, self.percent, self.codes = np.diff(self.at), percent, None
+        texts = pa.record_batch([pa.array(bodies, pa.large_string())], ["text"])
+        keys, at = zip(*(shingle_sets(part.column("text"), width) for part in slices(iter([texts]))))
+        self.keys, self.sizes = np.concatenate(keys), np.concatenate([np.diff(a) for a in at])
+        self.at, self.percent, self.codes = np.concatenate(([0], np.cumsum(self.sizes))), percent, None
 
     def _shared(self, one: int, others: np.ndarray) -> np.ndarray:
         own = self.keys[self.at[one] : self.at[one + 1]]
@@ -130,9 +134,12 @@ class _SetJudge:
         if self.codes is None:
             self.codes = np.unique(self.keys, return_inverse=True)[1]
             self.known = np.zeros(len(self.keys) + 1, dtype=bool)
+        size = self.sizes[others]
+        if size.sum() > KEYS_AT_ONCE:
+            half = len(others) // 2
+            return np.concatenate((self._shared(one, others[:half]), self._shared(one, others[half:])))
         mine = self.codes[self.at[one] : self.at[one + 1]]
         self.known[mine] = True
-        size = self.sizes[others]
         ends = np.cumsum(size)
         flat = np.repeat(self.at[others] - ends + size, size) + np.arange(ends[-1])
         sums = np.concatenate(([0], np.cumsum(self.known[self.codes[flat]])))

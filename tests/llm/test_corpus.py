@@ -6,6 +6,7 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -305,3 +306,16 @@ def test_broken_markup_is_text():
 ])
 def test_what_is_hidden_stays_hidden_at_any_depth(page, shown):
     assert html_text.render("<div>" * 300 + page) == shown
+
+
+def test_comparing_a_group_of_texts_takes_a_small_multiple_of_their_size():
+    # Word sequences made up for this test: those with the same remainder by 7 are equal.
+    texts = np.array([" ".join(f"w{i % 7}x{n}" for n in range(2000)) for i in range(1000)], dtype=object)
+    tracemalloc.start()
+    try:
+        like = near_dedup._SetJudge(texts, 5, 80).like(0, np.arange(1, 1000))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(like, np.arange(1, 1000) % 7 == 0)
+    assert peak < 8 * sum(map(len, texts))
