@@ -109,8 +109,10 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     """The rows of ``docs`` without those whose text a row with a smaller id has too.
 
     All columns stay as they are. Copies that meet in one batch are dropped
-    before the shuffle, so a text that very many rows share reaches its range
-    only once for each batch.
+    before the shuffle, so a text that very many rows share travels only once
+    for each batch. Texts are dealt out by their key and sorted within each
+    task: equal ones only have to meet, and splitters for one order over all
+    tasks would take a further pass over every text.
     """
     columns, schema = docs.columns, docs.schema
     at, id_at = columns.index(text), columns.index(id_col)
@@ -134,5 +136,5 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
 
     rows, key = _keyed(docs, text)
     rows = rows.mapInArrow(smallest_of_batch, rows.schema)
-    rows = rows.repartitionByRange(*key).sortWithinPartitions(*key, F.col(id_col).asc_nulls_last())
+    rows = rows.repartition(*key).sortWithinPartitions(*key, F.col(id_col).asc_nulls_last())
     return rows.mapInArrow(first_of_run, schema)

@@ -128,31 +128,40 @@ def fit(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 3, b
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, id_col: str = "doc_id", text: str = "text") -> tuple[DataFrame, Trees]:
-    """Measure every document and train a model on ``labels`` (the id and ``quality``, 0 or 1).
-
-    Returns the statistics (``id``, ``stats``) and the model. Without usable
-    labels every document scores 0.5.
-    """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+def measure(rows: DataFrame) -> DataFrame:
+    """Statistics (``id``, ``stats``) of ``rows`` (``id``, ``text``)."""
     kind = rows.schema["id"].dataType.simpleString()
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def values_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values = statistics(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.FixedSizeListArray.from_arrays(values.ravel(), len(FEATURES)).cast(pa.list_(pa.float64()))], ["id", "stats"])
 
-    measured = cut_lineage(rows.mapInArrow(measure, f"id {kind}, stats array<double>"))
-    known = labels.filter("quality in (0, 1)").groupBy(F.col(id_col).alias("id")).agg(F.max("quality").alias("quality"))
-    sample = measured.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(max_rows).select("stats", "quality").toArrow()
-    return measured, fit(np.array(sample["stats"].to_pylist(), dtype=np.float64).reshape(-1, len(FEATURES)), np.array(sample["quality"].to_pylist(), dtype=np.float64))
+    return rows.mapInArrow(values_of, f"id {kind}, stats array<double>")
+
+
+def known_labels(labels: DataFrame, id_col: str) -> DataFrame:
+    """One usable label (``id``, ``quality``) for each labelled id."""
+    return labels.filter("quality in (0, 1)").groupBy(F.col(id_col).alias("id")).agg(F.max("quality").alias("quality"))
+
+
+def _first(rows: DataFrame, max_rows: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64("id"), "id").limit(max_rows)
+
+
+def train(measured: DataFrame, known: DataFrame, max_rows: int = MAX_ROWS) -> Trees:
+    """A model of the statistics ``measured`` and the labels ``known``. Without
+    usable labels it scores every document 0.5."""
+    sample = _first(measured.join(known, "id"), max_rows).select("stats", "quality").toArrow()
+    return fit(np.array(sample["stats"].to_pylist(), dtype=np.float64).reshape(-1, len(FEATURES)), np.array(sample["quality"].to_pylist(), dtype=np.float64))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: the id, ``score`` (higher: label 1 is likelier)
     and ``predicted`` (1 from a score of 0.5 on)."""
-    measured, model = train(docs, labels, max_rows, id_col, text)
+    measured = cut_lineage(measure(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))))
+    model = train(measured, known_labels(labels, id_col), max_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,8 +173,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS,
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that score 0.5 or more, with all their columns."""
-    _, model = train(docs, labels, max_rows, id_col, text)
+    """The rows of ``docs`` that score 0.5 or more, with all their columns.
+
+    The rows to learn from are chosen by their ids first, so that only these are
+    measured twice.
+    """
+    rows, known = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")), known_labels(labels, id_col)
+    chosen = _first(rows.select("id").join(known, "id"), max_rows).select("id").distinct()
+    model = train(measure(rows.join(F.broadcast(chosen), "id", "left_semi")), known, max_rows)
     at = docs.columns.index(text)
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -249,6 +249,30 @@ def test_quality_on_held_out_documents(spark, sf001, empty):
     assert np.isfinite(quality.statistics(__import__("pyarrow").array([None, "", "\n\n", "a"]))).all()
 
 
+def test_copies_are_dropped_in_one_pass_over_the_texts(spark):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(n, f"text {n % 40}") for n in range(100)], "doc_id long, text string").mapInArrow(
+        counted, "doc_id long, text string")
+    assert sorted(r.doc_id for r in exact_dedup.drop_copies(docs).collect()) == list(range(40))
+    assert passed.value == 100
+
+
+def test_only_the_rows_to_learn_from_are_measured_before_scoring(spark, monkeypatch):
+    docs = spark.createDataFrame([(n, "Some words. " * (n + 1) if n % 2 else "# 1 " * n) for n in range(60)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality").filter("doc_id < 50")
+    expected = {r.doc_id for r in quality.quality_scores(docs, labels, max_rows=30).filter("predicted = 1").collect()}
+    measured, measure = [], quality.measure
+    monkeypatch.setattr(quality, "measure", lambda rows: measured.append(rows.count()) or measure(rows))
+    assert {r.doc_id for r in quality.keep_good(docs, labels, max_rows=30).collect()} == expected
+    assert measured == [30]
+
+
 def test_page_layout(spark):
     page = (
         "<title>no</title><h1>Hi &amp; bye</h1><p>one<p>two <b>bold</b><br>three<ul><li>a<li>b<ul><li>c</ul></ul><ol start=3><li>x<li>y</ol>"
