@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tapline import entrypoints as E
 from tapline.operators.quality import GateFailed
-from tapline.plans import gold, silver
+from tapline.plans import bronze, gold, silver
 from tapline.sources import landing as L
+from tapline.sources.records import read_landed
 from tapline.sources.tables import count_files
 from tapline.streaming import jobs as ST
 
@@ -47,6 +48,28 @@ def test_ingest_rerun_commits_nothing_new(spark, sf0001, scratch):
     assert spark.read.parquet(f"{scratch}/pages").count() == landed
 
 
+def test_each_landed_run_takes_one_file_for_many_pages(spark, scratch):
+    """Much data in few shuffle partitions must not deal every run out over many files."""
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    old = {key: spark.conf.get(key) for key in settings}
+    n = bronze.PAGES_PER_FILE
+    short = spark.range(20 * 12).selectExpr("concat('r', id % 20) run_id", "cast(id div 20 + 1 as int) page")
+    pages = short.unionByName(spark.range(1, n + 10).selectExpr("'long' run_id", "cast(id as int) page")).selectExpr(
+        "'f' feed", "date'2024-03-01' ingestion_date", "run_id", "page", "1 attempt", "cast(randstr(4000, 0) as binary) body")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        bronze.write_landed(pages.repartition(8), f"{scratch}/pages")
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    landed = read_landed(spark, f"{scratch}/pages").select("run_id", "page", F.input_file_name().alias("file"))
+    found = {r.run_id: (r.files, r.pages) for r in landed.groupBy("run_id").agg(F.countDistinct("file").alias("files"), F.count("*").alias("pages")).collect()}
+    files, count = found.pop("long")
+    assert files <= 2 and count == n + 9
+    assert found == {f"r{i}": (1, 12) for i in range(20)}
+
+
 def test_curate_rerun_only_adds_null_ids_again(spark, sf0001, scratch):
     once = E.curate_silver(spark, sf0001, warehouse=scratch)
     keyed_once = rows_of(once.where(F.col("id").isNotNull()))
